@@ -225,33 +225,35 @@ def _country_films(spark: SparkSession, root: str, country: str) -> Layers:
 
 def gdp_vs_budget(spark: SparkSession, root: str) -> DataFrame:
     layers = _country_films(spark, root, "Mexico")
-    return cross.gdp_vs_budget(layers.movies_geo, layers.gdp, layers.countries)
+    return cross.gdp_vs_budget(layers.movies_geo, layers.gdp_long, layers.country_pairs)
 
 
 def population_vs_vote(spark: SparkSession, root: str) -> DataFrame:
     layers = _country_films(spark, root, "United States")
-    return cross.population_vs_vote(layers.movies_geo, layers.population, layers.countries,
-                                     layers.ratings)
+    return cross.population_vs_vote(layers.movies_geo, layers.population_long,
+                                     layers.country_pairs, layers.ratings)
 
 
 def gdp_vs_duration(spark: SparkSession, root: str) -> DataFrame:
     layers = _country_films(spark, root, "United States")
-    return cross.gdp_vs_duration(layers.movies_geo, layers.gdp, layers.countries)
+    return cross.gdp_vs_duration(layers.movies_geo, layers.gdp_long, layers.country_pairs)
 
 
 def flops_by_country_year(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, root)
-    return cross.flops_by_country_year(layers.movies_geo, layers.gdp, layers.countries)
+    return cross.flops_by_country_year(layers.movies_geo, layers.gdp_long, layers.country_pairs)
 
 
 def gdp_vs_rating_gap(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, root)
-    return cross.gdp_vs_rating_gap(layers.movies_geo, layers.gdp, layers.countries, layers.ratings)
+    return cross.gdp_vs_rating_gap(layers.movies_geo, layers.gdp_long, layers.country_pairs,
+                                   layers.ratings)
 
 
 def gdp_duration_correlation(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, root)
-    return cross.gdp_duration_correlation(layers.movies_geo, layers.gdp, layers.countries)
+    return cross.gdp_duration_correlation(layers.movies_geo, layers.gdp_long,
+                                          layers.country_pairs)
 
 
 def profit_rating_correlation(spark: SparkSession, root: str) -> DataFrame:

@@ -1,11 +1,13 @@
-"""Dense surrogate keys 1..N in a sort order, without a single-task window.
-
-``row_number() OVER (ORDER BY ...)`` with no partition runs in one task.
-Here the rows are range-partitioned on the order columns and sorted inside
-each partition, so partition ``i`` holds a contiguous slice of the global
-order.  Each row's position inside its partition plus the total size of the
-partitions before it gives its global number.  Only one row per partition
-(the partition sizes) is broadcast.
+"""Dense surrogate keys 1..N without funnelling the table through one task.
+
+``row_number() OVER ()`` needs a window with no partition, which Spark runs in
+a single task.  Instead rows are spread over hash buckets of their order
+columns, numbered inside each bucket, and shifted by the running total of the
+sizes of the buckets before them.  Only one row per bucket (its size) is
+broadcast.
+
+Every step is deterministic, so a recomputed partition, or the second read of
+the buckets that the sizes need, yields exactly the same numbers.
 """
 
 from __future__ import annotations
@@ -13,45 +15,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_POS = "_id_pos"
-_PART = "_id_part"
+_BUCKET = "_id_bucket"
+_RANK = "_id_rank"
 _OFFSET = "_id_offset"
-_LOW_BITS = (1 << 33) - 1
 
 
 def with_dense_id(
     df: DataFrame,
     id_col: str,
     order_cols: list[str] | None = None,
-    partitions: int | None = None,
+    buckets: int | None = None,
     first: bool = True,
 ) -> DataFrame:
-    """Add ``id_col`` numbering the rows 1..N in ``order_cols`` order.
+    """Add ``id_col`` numbering the rows 1..N, each number used once.
 
-    Rows equal on every order column receive consecutive numbers in an
-    unspecified order.  The id goes first unless ``first`` is false.
+    ``order_cols`` (all columns by default) choose the bucket and the order
+    inside it; rows equal on all of them are interchangeable.  The id goes
+    first unless ``first`` is false.
     """
     spark = df.sparkSession
     order = list(order_cols or df.columns)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    # monotonically_increasing_id is (partition index << 33) + row position.
-    positioned = ranged.withColumn(_POS, F.monotonically_increasing_id()).select(
-        *df.columns,
-        F.shiftright(F.col(_POS), 33).alias(_PART),
-        (F.col(_POS).bitwiseAND(F.lit(_LOW_BITS)) + 1).alias(_POS),
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*order), F.lit(n)))
+    ranked = keyed.withColumn(
+        _RANK, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order))
     )
-    sizes = positioned.groupBy(_PART).agg(F.count(F.lit(1)).alias("_size"))
-    # At most ``n`` rows: a running total over the partition sizes.
+    sizes = ranked.groupBy(_BUCKET).agg(F.max(_RANK).alias("_size"))
+    # At most ``n`` rows: a running total over the bucket sizes.
     offsets = sizes.select(
-        _PART,
+        _BUCKET,
         F.coalesce(
-            F.sum("_size").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_size").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias(_OFFSET),
     )
-    numbered = positioned.join(F.broadcast(offsets), _PART).withColumn(
-        id_col, (F.col(_OFFSET) + F.col(_POS)).cast("long")
+    numbered = ranked.join(F.broadcast(offsets), _BUCKET).withColumn(
+        id_col, (F.col(_OFFSET) + F.col(_RANK)).cast("long")
     )
     cols = [id_col] + list(df.columns) if first else list(df.columns) + [id_col]
     return numbered.select(*cols)

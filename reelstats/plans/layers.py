@@ -96,6 +96,11 @@ class Layers:
     def population_long(self) -> DataFrame:
         return model.unpivot_population(self.raw.population_wide)
 
+    @cached_property
+    def country_pairs(self) -> DataFrame:
+        """The dimension's (country_name, country_code) rows, without ids."""
+        return model.country_pairs(self.gdp_long)
+
     @cached_property
     def countries(self) -> DataFrame:
         return model.model_countries(self.gdp_long)

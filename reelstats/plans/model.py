@@ -111,13 +111,18 @@ def unpivot_population(population_wide: DataFrame) -> DataFrame:
     return unpivot_years(wide, INDICATOR_IDS, list(YEAR_COLUMNS), "Population", "long")
 
 
-def model_countries(gdp_long: DataFrame) -> DataFrame:
-    """Distinct country names and codes of the GDP table, numbered 1..N."""
-    names = gdp_long.select(
+def country_pairs(gdp_long: DataFrame) -> DataFrame:
+    """Distinct (country_name, country_code) of the GDP table."""
+    return gdp_long.select(
         F.col("Country_Name").alias("country_name"),
         F.col("Country_Code").alias("country_code"),
     ).distinct()
-    return with_dense_id(names, "country_id", first=False)
+
+
+def model_countries(gdp_long: DataFrame) -> DataFrame:
+    """Distinct country names and codes of the GDP table, numbered 1..N in
+    name and code order."""
+    return with_dense_id(country_pairs(gdp_long), "country_id", first=False)
 
 
 def _model_fact(long: DataFrame, countries: DataFrame, value_in: str, value_out: str,
