@@ -36,19 +36,32 @@ def audit_primary_keys(checks: list[tuple[str, DataFrame, str]]) -> DataFrame:
     return _union([primary_key_check(n, df, k) for n, df, k in checks])
 
 
+def _count_unmatched(per_key: DataFrame, parent_keys: DataFrame, key: str) -> DataFrame:
+    """Aggregate (``_c`` rows, ``_o`` rows whose key matches no parent key)
+    from per-key counts ``(key, _n)``; null keys never match."""
+    hits = parent_keys.where(F.col(key).isNotNull()).distinct().withColumn("_hit", F.lit(True))
+    joined = per_key.join(hits, key, "left")
+    return joined.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("_c"),
+        F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("_o"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("_null"),
+    )
+
+
+def _per_key(df: DataFrame, key: str) -> DataFrame:
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def orphan_check(child_name: str, child: DataFrame, parent_name: str, parent: DataFrame,
-                 key: str, parent_key: str | None = None) -> DataFrame:
+                 key: str) -> DataFrame:
     """Child rows whose key is null or matches no parent key; repeats count."""
-    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    parent_keys = parent.select(F.col(parent_key or key).alias(key)).distinct()
-    orphans = per_key.join(parent_keys, key, "left_anti").agg(F.sum("_n").alias("_o"))
-    totals = per_key.agg(F.sum("_n").alias("_c"))
-    return totals.select(
+    counts = _count_unmatched(_per_key(child, key), parent.select(key), key)
+    return counts.select(
         F.lit(child_name).alias("child_table"),
         F.lit(parent_name).alias("parent_table"),
         F.lit(key).alias("key_column"),
-        F.coalesce(F.col("_c"), F.lit(0)).cast("long").alias("child_rows"),
-        F.coalesce(orphans.scalar(), F.lit(0)).cast("long").alias("orphan_rows"),
+        F.col("_c").alias("child_rows"),
+        F.col("_o").alias("orphan_rows"),
     )
 
 
@@ -58,28 +71,21 @@ def audit_foreign_keys(checks: list[tuple[str, DataFrame, str, DataFrame, str]])
 
 def childless_check(films: DataFrame, credits: DataFrame) -> DataFrame:
     """(films, films_without_actor): film rows whose title has no credit row."""
-    titles = credits.select("imdb_title_id").distinct()
-    per_title = films.groupBy("imdb_title_id").agg(F.count(F.lit(1)).alias("_n"))
-    missing = per_title.join(titles, "imdb_title_id", "left_anti").agg(F.sum("_n"))
-    return per_title.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("films")
-    ).select("films", F.coalesce(missing.scalar(), F.lit(0)).cast("long").alias("films_without_actor"))
+    counts = _count_unmatched(_per_key(films, "imdb_title_id"), credits.select("imdb_title_id"),
+                              "imdb_title_id")
+    return counts.select(F.col("_c").alias("films"), F.col("_o").alias("films_without_actor"))
 
 
 def null_key_check(parent_name: str, parent: DataFrame, bridge_name: str,
                    bridge: DataFrame) -> DataFrame:
     """Bridge rows with a null film key, and those whose film is not in ``parent``."""
-    per_key = bridge.groupBy("imdb_title_id").agg(F.count(F.lit(1)).alias("_n"))
-    titles = parent.select("imdb_title_id").distinct()
-    orphans = per_key.join(titles, "imdb_title_id", "left_anti").agg(F.sum("_n"))
-    return per_key.agg(
-        F.coalesce(F.sum(F.when(F.col("imdb_title_id").isNull(), F.col("_n"))), F.lit(0))
-        .cast("long").alias("null_key_rows")
-    ).select(
+    counts = _count_unmatched(_per_key(bridge, "imdb_title_id"), parent.select("imdb_title_id"),
+                              "imdb_title_id")
+    return counts.select(
         F.lit(parent_name).alias("parent_table"),
         F.lit(bridge_name).alias("bridge_table"),
-        "null_key_rows",
-        F.coalesce(orphans.scalar(), F.lit(0)).cast("long").alias("orphan_rows"),
+        F.col("_null").alias("null_key_rows"),
+        F.col("_o").alias("orphan_rows"),
     )
 
 
