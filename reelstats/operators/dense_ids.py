@@ -36,11 +36,12 @@ def with_dense_id(
     spark = df.sparkSession
     order = list(order_cols or df.columns)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*order), F.lit(n)))
+    # One shuffle by bucket feeds both the numbering and the bucket sizes.
+    keyed = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*order), F.lit(n))).repartition(n, _BUCKET)
     ranked = keyed.withColumn(
         _RANK, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order))
     )
-    sizes = ranked.groupBy(_BUCKET).agg(F.max(_RANK).alias("_size"))
+    sizes = keyed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_size"))
     # At most ``n`` rows: a running total over the bucket sizes.
     offsets = sizes.select(
         _BUCKET,

@@ -90,13 +90,10 @@ INDICATOR_IDS = ["Country_Name", "Country_Code", "Indicator_Name", "Indicator_Co
 
 def normalized_indicator_headers(wide: DataFrame) -> DataFrame:
     """Rename the four id columns to the long tables' spelling."""
-    mapping = {
-        "country_name": "Country_Name", "country_code": "Country_Code",
-        "indicator_name": "Indicator_Name", "indicator_code": "Indicator_Code",
-    }
-    return wide.select(
-        *[F.col(c).alias(mapping.get(c.lower().replace(" ", "_"), c)) for c in wide.columns]
-    )
+    wanted = {c.lower(): c for c in INDICATOR_IDS}
+    renames = {c: wanted[c.lower().replace(" ", "_")] for c in wide.columns
+               if c.lower().replace(" ", "_") in wanted}
+    return wide.withColumnsRenamed(renames)
 
 
 def unpivot_gdp(gdp_wide: DataFrame) -> DataFrame:
