@@ -6,8 +6,8 @@ with a map-side-combined count, spreads the big side's rows of those keys over
 ``salts`` sub-keys by a hash of the row, and replicates only the matching rows
 of the other side once per sub-key.  Cold keys join exactly as before.
 
-``bounded_broadcast`` broadcasts a side only after checking that its row count
-is within a bound, and otherwise leaves the strategy to the planner.
+``bounded_broadcast`` broadcasts a side only after counting its rows and
+finding them within a bound; otherwise the planner keeps a shuffle join.
 """
 
 from __future__ import annotations
@@ -61,8 +61,13 @@ def salted_join(
 
 
 def row_bound_holds(df: DataFrame, max_rows: int) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows; reads at most one more."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True if ``df`` has at most ``max_rows`` rows.
+
+    A plain count: partial counts per task, summed on the driver.  (A global
+    ``limit`` would instead funnel up to ``max_rows`` rows per partition into
+    a single task when the input turns out to be large.)
+    """
+    return df.count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:

@@ -28,3 +28,16 @@ def reference_queries() -> dict[str, str]:
             continue
         out[path.stem] = f"WITH {prelude}\n{path.read_text().strip().rstrip(';')}"
     return out
+
+
+def qualifying_queries() -> dict[str, str]:
+    """Report name -> DuckDB query of every row the report may return.
+
+    For reports that return any ``n`` qualifying rows, or carry generated
+    ids, the report's rows (ids dropped) must form a sub-multiset of these.
+    """
+    prelude = _text("_model").strip().rstrip(",")
+    out = {}
+    for path in sorted((_HERE / "qualifying").glob("*.sql")):
+        out[path.stem] = f"WITH {prelude}\n{path.read_text().strip().rstrip(';')}"
+    return out
