@@ -10,6 +10,7 @@ modeled tables stored earlier in the same run.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -35,6 +36,17 @@ def _summary(spark: SparkSession, rows: list[tuple[str, int]], schema=_COUNTS) -
     return spark.createDataFrame(rows, schema)
 
 
+def _in_parallel(tasks: dict, workers: int = 4) -> dict:
+    """Run independent store steps as concurrent Spark jobs; keep the order.
+
+    Small tables leave most executors idle when written one after another;
+    submitting them together lets the scheduler fill the cluster.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def ingest_staging(spark: SparkSession, root: str) -> DataFrame:
     """Load the six raw tables into ``staging`` under their own names.
 
@@ -49,11 +61,12 @@ def ingest_staging(spark: SparkSession, root: str) -> DataFrame:
         check_schema(name, df.schema, schema)
         frames[name] = df
     run_id = catalog.new_run_id()
-    rows = []
-    for name, df in frames.items():
-        stored = catalog.publish_table(spark, df, f"{STAGING}.{name}", run_id)
-        rows.append((name, stored.count()))
-    return _summary(spark, rows)
+    counts = _in_parallel({
+        name: (lambda name=name, df=df: catalog.publish_table(
+            spark, df, f"{STAGING}.{name}", run_id).count())
+        for name, df in frames.items()
+    })
+    return _summary(spark, list(counts.items()))
 
 
 class StoredLayers:
@@ -98,20 +111,23 @@ def refresh_film_tables(spark: SparkSession, root: str, dumps: bool = True) -> D
     into ``<work dir>/snapshots/<run id>/<stage>/``.
     """
     layers = Layers(RawTables(spark, root))
+    layers.keys_hot  # detect hot person ids once, before the parallel writes
     run_id = catalog.new_run_id()
-    rows: list[tuple[str, int]] = []
+    rows: dict[str, int] = {}
 
     def put(name: str, df: DataFrame) -> DataFrame:
         stored = catalog.publish_table(spark, df, f"{MODELED}.{name}", run_id)
-        rows.append((f"{MODELED}.{name}", stored.count()))
+        rows[f"{MODELED}.{name}"] = stored.count()
         return stored
 
-    movies = put("movies", layers.movies)
-    put("ratings", layers.ratings)
-    roles = {r: put(f"{r}s", layers.role(r)) for r in model.ROLES}
-    put("actor_movie", layers.bridge("actor"))
-    put("writer_movie", layers.bridge("writer"))
-    put("director_movie", layers.bridge("director"))
+    modeled = _in_parallel({
+        "movies": lambda: put("movies", layers.movies),
+        "ratings": lambda: put("ratings", layers.ratings),
+        **{f"{r}s": (lambda r=r: put(f"{r}s", layers.role(r))) for r in model.ROLES},
+        "actor_movie": lambda: put("actor_movie", layers.bridge("actor")),
+        "writer_movie": lambda: put("writer_movie", layers.bridge("writer")),
+        "director_movie": lambda: put("director_movie", layers.bridge("director")),
+    })
 
     snapshots = _snapshot_dir(spark, run_id)
 
@@ -122,11 +138,19 @@ def refresh_film_tables(spark: SparkSession, root: str, dumps: bool = True) -> D
             catalog.dump_rows(stored, os.path.join(snapshots, name, "output"))
         return stored
 
-    movies_clean = stage("movies_clean", movies, clean.clean_money)
-    stage("movies_geo", movies_clean, clean.clean_countries)
-    for r in model.ROLES:
-        stage(f"{r}s_clean", roles[r], lambda df, r=r: clean.clean_role(df, r))
-    return _summary(spark, rows)
+    def movies_chain() -> None:
+        movies_clean = stage("movies_clean", modeled["movies"], clean.clean_money)
+        stage("movies_geo", movies_clean, clean.clean_countries)
+
+    _in_parallel({
+        "movies": movies_chain,
+        **{r: (lambda r=r: stage(f"{r}s_clean", modeled[f"{r}s"],
+                                 lambda df: clean.clean_role(df, r))) for r in model.ROLES},
+    })
+    order = ["movies", "ratings", "actors", "directors", "writers", "actor_movie", "writer_movie",
+             "director_movie", "movies_clean", "movies_geo", "actors_clean", "directors_clean",
+             "writers_clean"]
+    return _summary(spark, [(f"{MODELED}.{t}", rows[f"{MODELED}.{t}"]) for t in order])
 
 
 def refresh_indicator_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -144,11 +168,15 @@ def refresh_indicator_tables(spark: SparkSession, root: str) -> DataFrame:
         rows.append((f"{INDICATORS}.{name}", stored.count()))
         return stored
 
-    gdp_long = put("gdp_long", model.unpivot_gdp(raw.gdp_wide))
-    population_long = put("population_long", model.unpivot_population(raw.population_wide))
-    countries = put("countries", model.model_countries(gdp_long))
-    put("gdp", model.model_gdp(gdp_long, countries))
-    put("population", model.model_population(population_long, countries))
+    longs = _in_parallel({
+        "gdp_long": lambda: put("gdp_long", model.unpivot_gdp(raw.gdp_wide)),
+        "population_long": lambda: put("population_long", model.unpivot_population(raw.population_wide)),
+    })
+    countries = put("countries", model.model_countries(longs["gdp_long"]))
+    _in_parallel({
+        "gdp": lambda: put("gdp", model.model_gdp(longs["gdp_long"], countries)),
+        "population": lambda: put("population", model.model_population(longs["population_long"], countries)),
+    })
     return _summary(spark, rows)
 
 
