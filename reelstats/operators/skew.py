@@ -18,17 +18,25 @@ from pyspark.sql import functions as F
 _SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str, share: float | None = None, max_keys: int = 1000) -> list:
+def hot_keys(df: DataFrame, key: str, share: float | None = None, max_keys: int = 1000,
+             sample: float = 0.01, seed: int = 17) -> list:
     """Keys holding at least ``share`` of the non-null rows (at most ``max_keys``).
 
     The default share is one shuffle partition's fair share, the point at
-    which a key alone outweighs a partition.  At most ``max_keys`` values
-    reach the driver: keys holding a share ``s`` number at most ``1/s``.
+    which a key alone outweighs a partition.  Counting runs on a seeded
+    ``sample`` of the rows: a key holding a share ``s`` is expected ``s`` of
+    the sample, so large keys are found without aggregating every key of the
+    table, and a borderline key that is missed only costs balance, never
+    correctness.  At most ``max_keys`` values reach the driver; keys holding
+    a share ``s`` number at most ``1/s``.
     """
     spark = df.sparkSession
     if share is None:
         share = 1.0 / max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    rows = df.where(F.col(key).isNotNull())
+    if sample < 1.0:
+        rows = rows.sample(withReplacement=False, fraction=sample, seed=seed)
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).scalar()
     hot = counts.where(F.col("_n") >= total * F.lit(share)).orderBy(F.desc("_n")).limit(max_keys)
     return [row[0] for row in hot.collect()]

@@ -74,3 +74,15 @@ def test_surrogate_ids_are_dense_and_consistent(spark, medium_root):
         countries.select(countries.country_name.alias("Country_Name")), "Country_Name", "left_semi"
     ).select("Country_Name", "Year", "Population")
     assert Counter(map(tuple, named_pop.collect())) == Counter(map(tuple, long_pop.collect()))
+
+
+def test_hot_person_split_gives_the_same_credits(spark, medium_root):
+    from reelstats.plans import model
+    from reelstats.sources.raw import RawTables
+
+    raw = RawTables(spark, medium_root)
+    hot = model.model_role(raw.person_names, raw.title_principals, "actor", keys_hot=["nm0000077"])
+    plain = model.model_role(raw.person_names, raw.title_principals, "actor", keys_hot=[])
+    a = Counter(map(tuple, hot.drop("actor_name_id").collect()))
+    b = Counter(map(tuple, plain.drop("actor_name_id").collect()))
+    assert a == b and sum(a.values()) > 0

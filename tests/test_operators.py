@@ -40,7 +40,8 @@ def test_hot_keys_and_salted_join(spark):
         [("hot", "H1"), ("hot", "H2")] + [(f"k{i}", f"S{i}") for i in range(40)] + [(None, "N")],
         "key string, label string",
     )
-    assert hot_keys(big, "key", share=0.2) == ["hot"]
+    assert hot_keys(big, "key", share=0.2, sample=1.0) == ["hot"]
+    assert hot_keys(big, "key", share=0.2, sample=0.2) == ["hot"]
     for how in ("inner", "left"):
         salted = salted_join(big, small, "key", how, keys_hot=["hot"], salts=7)
         plain = big.join(small, "key", how)
