@@ -19,7 +19,13 @@ from reelstats.plans import clean, model
 from reelstats.plans.layers import Layers
 from reelstats.plans.views import VIEWS
 from reelstats.sources import catalog
-from reelstats.sources.raw import RawTables, check_schema
+from reelstats.sources.raw import (
+    RawTables,
+    check_schema,
+    normalize_headers,
+    read_csv_declared,
+    read_csv_jagged,
+)
 from reelstats.sources.schemas import RAW_TABLES
 
 STAGING = "staging"
@@ -69,6 +75,33 @@ def ingest_staging(spark: SparkSession, root: str) -> DataFrame:
     return _summary(spark, list(counts.items()))
 
 
+# Tables whose rows may lack trailing fields in a CSV delivery.
+JAGGED_CSV = ("person_names",)
+
+
+def ingest_csv_staging(spark: SparkSession, csv_root: str) -> DataFrame:
+    """Load the six tables from CSV deliveries (``<csv_root>/<name>.csv``) into
+    ``staging`` with their declared names and types.
+
+    Headers must match the declared columns (spaces in indicator headers
+    become underscores); short rows of ``person_names`` are padded with nulls;
+    any other malformed row or value fails the job before anything is stored.
+    """
+    catalog.ensure_namespace(spark, STAGING)
+    frames = {}
+    for name, schema in RAW_TABLES.items():
+        path = os.path.join(csv_root, f"{name}.csv")
+        reader = read_csv_jagged if name in JAGGED_CSV else read_csv_declared
+        frames[name] = normalize_headers(reader(spark, path, schema, multiline=True))
+    run_id = catalog.new_run_id()
+    counts = _in_parallel({
+        name: (lambda name=name, df=df: catalog.publish_table(
+            spark, df, f"{STAGING}.{name}", run_id).count())
+        for name, df in frames.items()
+    })
+    return _summary(spark, list(counts.items()))
+
+
 class StoredLayers:
     """The stored modeled tables under the names ``Layers`` uses."""
 

@@ -62,22 +62,35 @@ class RawTables:
 
 
 # CSV readers.  The exports double their quotes ("say ""hi"", ok"), so the
-# escape character must be the quote itself.
+# escape character must be the quote itself.  An unquoted empty field is a
+# null and a quoted empty field ("") an empty string; the null marker below
+# only has to differ from the empty string for Spark to keep the two apart.
+NULL_MARKER = "\\N"
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Load CSV with a header row, inferring column types."""
     return spark.read.csv(path, header=True, inferSchema=True, escape='"')
 
 
-def read_csv_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Load CSV against a declared schema; any malformed row fails the read."""
-    return spark.read.schema(schema).csv(path, header=True, escape='"', mode="FAILFAST")
+def read_csv_declared(spark: SparkSession, path: str, schema: StructType,
+                      multiline: bool = False) -> DataFrame:
+    """Load CSV against a declared schema.
+
+    The header must name the declared columns in order, and any malformed
+    row fails the read.  ``multiline`` allows quoted fields holding line
+    breaks (each file is then read by one task).
+    """
+    return spark.read.schema(schema).csv(
+        path, header=True, escape='"', mode="FAILFAST", enforceSchema=False, multiLine=multiline,
+        nullValue=NULL_MARKER,
+    )
 
 
 _SPARE = "_spare_field"
 
 
-def read_csv_jagged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_jagged(spark: SparkSession, path: str, schema: StructType,
+                    multiline: bool = False) -> DataFrame:
     """Load CSV whose rows may lack trailing fields; those fields become null.
 
     Fields are read as text with one spare column so that a row with too many
@@ -89,7 +102,10 @@ def read_csv_jagged(spark: SparkSession, path: str, schema: StructType) -> DataF
         [StructField(f.name, StringType(), True) for f in schema.fields]
         + [StructField(_SPARE, StringType(), True)]
     )
-    raw = spark.read.schema(text_schema).csv(path, header=True, escape='"', mode="PERMISSIVE")
+    raw = spark.read.schema(text_schema).csv(
+        path, header=True, escape='"', mode="PERMISSIVE", multiLine=multiline,
+        nullValue=NULL_MARKER,
+    )
     guard = F.when(
         F.col(_SPARE).isNotNull(),
         F.raise_error(F.lit(f"row with more fields than declared in {path}")),
@@ -106,3 +122,15 @@ def read_csv_jagged(spark: SparkSession, path: str, schema: StructType) -> DataF
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Replace spaces in column names with underscores (``Country Name``)."""
     return df.toDF(*[c.replace(" ", "_") for c in df.columns])
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write CSV in the delivery format: header, doubled quotes, values untrimmed."""
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
