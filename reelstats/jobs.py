@@ -102,7 +102,8 @@ def model_population(spark: SparkSession, root: str) -> DataFrame:
 # Cleaning jobs: each stores its table and returns the stored rows.
 
 def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return catalog.publish_table(spark, df, f"{refresh.MODELED}.{name}")
+    return catalog.publish_table(spark, df, f"{refresh.MODELED}.{name}",
+                                 bucket_by=refresh.film_buckets(spark))
 
 
 def clean_money(spark: SparkSession, root: str) -> DataFrame:

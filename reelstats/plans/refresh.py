@@ -38,6 +38,18 @@ _COUNTS = StructType([StructField("table_name", StringType()), StructField("row_
 _VIEW_COUNTS = StructType([StructField("view_name", StringType()), StructField("row_count", LongType())])
 
 
+def film_buckets(spark: SparkSession) -> tuple[str, int]:
+    """Bucketing of the stored film tables: by title id, into the number of
+    buckets set as ``reelstats.film_buckets`` (default: shuffle partitions).
+
+    Every film table of a run uses the same count, so joins between them on
+    ``imdb_title_id`` (ratings with credits, films with ratings) need no
+    shuffle when read back.
+    """
+    default = spark.conf.get("spark.sql.shuffle.partitions")
+    return "imdb_title_id", int(spark.conf.get("reelstats.film_buckets", default))
+
+
 def _summary(spark: SparkSession, rows: list[tuple[str, int]], schema=_COUNTS) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
@@ -148,8 +160,10 @@ def refresh_film_tables(spark: SparkSession, root: str, dumps: bool = True) -> D
     run_id = catalog.new_run_id()
     rows: dict[str, int] = {}
 
+    buckets = film_buckets(spark)
+
     def put(name: str, df: DataFrame) -> DataFrame:
-        stored = catalog.publish_table(spark, df, f"{MODELED}.{name}", run_id)
+        stored = catalog.publish_table(spark, df, f"{MODELED}.{name}", run_id, bucket_by=buckets)
         rows[f"{MODELED}.{name}"] = stored.count()
         return stored
 
@@ -245,8 +259,10 @@ def _refresh_view_films(spark: SparkSession, root: str, needs: set[str]) -> None
     layers = Layers(RawTables(spark, root))
     run_id = catalog.new_run_id()
 
+    buckets = film_buckets(spark)
+
     def put(name: str, df: DataFrame) -> DataFrame:
-        return catalog.publish_table(spark, df, f"{MODELED}.{name}", run_id)
+        return catalog.publish_table(spark, df, f"{MODELED}.{name}", run_id, bucket_by=buckets)
 
     if needs & {"modeled.movies_clean", "modeled.movies_geo"}:
         movies_clean = put("movies_clean", clean.clean_money(put("movies", layers.movies)))

@@ -52,33 +52,48 @@ def publish_table(
     name: str,
     run_id: str | None = None,
     partition_by: list[str] | None = None,
+    bucket_by: tuple[str, int] | None = None,
 ) -> DataFrame:
     """Store ``df`` as a new version of table ``namespace.table`` and return it.
 
     The data goes to ``<namespace location>/<table>/<run id>``; the catalog
-    entry is swapped to that folder once the write has succeeded.  Tables not
-    created this way (managed tables) are never replaced.
+    entry is swapped to that folder once the write has succeeded.  With
+    ``bucket_by=(column, n)`` the rows are hash-bucketed into ``n`` sorted
+    buckets, so tables bucketed alike join on that column without a shuffle.
+    Tables not created this way (managed tables) are never replaced.
     """
     namespace, table = name.split(".", 1)
     base = namespace_location(spark, namespace)
-    location = f"{base.rstrip('/')}/{table}/{run_id or new_run_id()}"
+    run = run_id or new_run_id()
+    location = f"{base.rstrip('/')}/{table}/{run}"
+    if bucket_by:
+        column, n = bucket_by
+        staged = f"{namespace}.`{table}__{run.replace('-', '_')}`"
+        (
+            df.repartition(n, column).write.format("parquet").mode("errorifexists")
+            .bucketBy(n, column).sortBy(column).option("path", location)
+            .saveAsTable(staged)
+        )
+        _drop_external(spark, name)
+        spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+        return spark.table(name)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
-    _point_table(spark, name, location, partition_by)
+    _drop_external(spark, name)
+    spark.catalog.createTable(name, path=location, source="parquet")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
     return spark.table(name)
 
 
-def _point_table(spark: SparkSession, name: str, location: str, partition_by) -> None:
+def _drop_external(spark: SparkSession, name: str) -> None:
+    """Remove the catalog entry of an external table; its files stay."""
     if spark.catalog.tableExists(name):
-        existing = spark.catalog.getTable(name)
-        if existing.tableType == "MANAGED":
+        if spark.catalog.getTable(name).tableType == "MANAGED":
             raise ValueError(f"refusing to replace managed table {name}")
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=location, source="parquet")
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
 def replace_view(spark: SparkSession, name: str, sql: str) -> None:

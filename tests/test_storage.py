@@ -86,3 +86,17 @@ def test_csv_readers(spark, scratch_dir):
         read_csv_jagged(spark, long_row, TITLE_PRINCIPALS).collect()
     with pytest.raises(Exception):
         read_csv_declared(spark, long_row.replace("long", "missing"), TITLE_PRINCIPALS).collect()
+
+
+def test_stored_film_tables_join_without_shuffle(spark, small_root):
+    refresh.refresh_film_tables(spark, small_root, dumps=False)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spark.table("modeled.ratings").join(spark.table("modeled.writers_clean"), "imdb_title_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == spark.table("modeled.ratings").join(
+            spark.table("modeled.writers_clean").select("imdb_title_id"), "imdb_title_id").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
