@@ -87,3 +87,12 @@ def test_ols_rejects_collinear_predictors(spark):
     df = spark.createDataFrame([(float(i), float(i), 2.0 * i) for i in range(10)], "y double, a double, b double")
     with pytest.raises(Exception, match="collinear"):
         ols_two_predictors(df, "y", "a", "b").collect()
+
+
+def test_sizing_for_large_inputs():
+    from reelstats.session import sizing_conf
+
+    conf = sizing_conf(100 * 2**40, 20 * 2**40)
+    assert conf["spark.sql.shuffle.partitions"] == "409600"
+    assert conf["reelstats.film_buckets"] == "65536"
+    assert sizing_conf(10**6)["spark.sql.shuffle.partitions"] == "8"
