@@ -14,7 +14,12 @@ STRICT_MONEY = r"^[^ ]* [0-9]+$"
 DIGITS = r"^[0-9]+$"
 
 
-def _fail(column_name: str, value: Column) -> Column:
+def _fail(column_name: str, value: Column, on_error: str = "fail") -> Column:
+    """What a malformed value becomes: a job failure, or null with ``on_error="null"``."""
+    if on_error == "null":
+        return F.lit(None)
+    if on_error != "fail":
+        raise ValueError("on_error must be 'fail' or 'null'")
     return F.raise_error(F.concat(F.lit(f"malformed money in {column_name}: "), value))
 
 
@@ -22,17 +27,21 @@ def _parts(value: Column) -> Column:
     return F.split(value, " ")
 
 
-def strict_currency(value: Column) -> Column:
-    """Currency token of exactly-two-token money text; null stays null."""
-    return F.get(_parts(value), 0)
+def strict_currency(value: Column, on_error: str = "fail") -> Column:
+    """Currency token of exactly-two-token money text; null stays null.
+
+    With ``on_error="null"`` a malformed value has no currency either.
+    """
+    token = F.get(_parts(value), 0)
+    return token if on_error == "fail" else F.when(value.rlike(STRICT_MONEY), token)
 
 
-def strict_amount(value: Column, column_name: str) -> Column:
+def strict_amount(value: Column, column_name: str, on_error: str = "fail") -> Column:
     """Integer amount of exactly-two-token money text; anything else fails."""
     return (
         F.when(value.isNull(), F.lit(None).cast("long"))
         .when(value.rlike(STRICT_MONEY), F.get(_parts(value), 1).cast("long"))
-        .otherwise(_fail(column_name, value).cast("long"))
+        .otherwise(_fail(column_name, value, on_error).cast("long"))
     )
 
 
@@ -41,7 +50,7 @@ def leading_currency(value: Column) -> Column:
     return F.get(_parts(value), 0)
 
 
-def leading_amount(value: Column, column_name: str) -> Column:
+def leading_amount(value: Column, column_name: str, on_error: str = "fail") -> Column:
     """Second space-separated token as an integer; further tokens are ignored.
 
     A missing or non-digit second token fails.
@@ -50,5 +59,5 @@ def leading_amount(value: Column, column_name: str) -> Column:
     return (
         F.when(value.isNull(), F.lit(None).cast("long"))
         .when(token.rlike(DIGITS), token.cast("long"))
-        .otherwise(_fail(column_name, value).cast("long"))
+        .otherwise(_fail(column_name, value, on_error).cast("long"))
     )

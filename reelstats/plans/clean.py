@@ -28,13 +28,13 @@ GEO_MOVIE_COLUMNS = (
 )
 
 
-def clean_money(movies: DataFrame) -> DataFrame:
+def clean_money(movies: DataFrame, on_error: str = "fail") -> DataFrame:
     """Films with both grosses, money split into currency and integer amount.
 
     ``budget`` and ``usa_gross_income`` must be exactly a currency token, one
     space and digits; ``worlwide_gross_income`` uses its first two tokens.
-    Anything malformed fails the job.  Amounts are never converted between
-    currencies.
+    Anything malformed fails the job, or becomes null with
+    ``on_error="null"``.  Amounts are never converted between currencies.
     """
     kept = movies.where(
         F.col("usa_gross_income").isNotNull() & F.col("worlwide_gross_income").isNotNull()
@@ -46,11 +46,11 @@ def clean_money(movies: DataFrame) -> DataFrame:
         "language", "director", "writer", "production_company", "actors", "description",
         F.col("avg_vote").alias("avg_votes"),
         "votes",
-        M.strict_currency(budget).alias("budget_currency"),
-        M.strict_amount(budget, "budget").alias("budget"),
-        M.strict_amount(F.col("usa_gross_income"), "usa_gross_income").alias("usa_gross_income"),
+        M.strict_currency(budget, on_error).alias("budget_currency"),
+        M.strict_amount(budget, "budget", on_error).alias("budget"),
+        M.strict_amount(F.col("usa_gross_income"), "usa_gross_income", on_error).alias("usa_gross_income"),
         M.leading_currency(world).alias("worlwide_gross_income_currency"),
-        M.leading_amount(world, "worlwide_gross_income").alias("worlwide_gross_income"),
+        M.leading_amount(world, "worlwide_gross_income", on_error).alias("worlwide_gross_income"),
         "metascore", "reviews_from_users", "reviews_from_critics",
     )
 

@@ -54,18 +54,21 @@ def model_role(
     principals: DataFrame,
     role: str,
     keys_hot: list | None = None,
+    reason_source: str = "date_of_death",
 ) -> DataFrame:
     """People joined to their credits of one role, one row per matching pair.
 
-    The person's ``date_of_death`` text is carried as ``reason_of_death`` and
-    every row gets a generated text id.  The join splits people credited far
+    The film exports hold causes of death in ``date_of_death``, so that text
+    is carried as ``reason_of_death``; for exports whose ``reason_of_death``
+    column holds the causes, pass ``reason_source="reason_of_death"``.  Every
+    row gets a generated text id.  The join splits people credited far
     more often than others (a narrator credited on a tenth of all films) over
     several tasks.
     """
     credits = role_credits(principals, role).select(
         "imdb_name_id", "imdb_title_id", "category", "characters"
     )
-    persons = people.select("imdb_name_id", "date_of_death", *PERSON_COLUMNS)
+    persons = people.select("imdb_name_id", F.col(reason_source).alias("_reason"), *PERSON_COLUMNS)
     joined = salted_join(credits, persons, "imdb_name_id", "inner", keys_hot=keys_hot)
     id_col = role_id_column(role)
     tail = (
@@ -74,7 +77,7 @@ def model_role(
     return joined.select(
         *PERSON_COLUMNS,
         *CREDIT_COLUMNS,
-        F.col("date_of_death").alias("reason_of_death"),
+        F.col("_reason").alias("reason_of_death"),
         F.expr("uuid()").alias(id_col),
     ).select(*PERSON_COLUMNS, *CREDIT_COLUMNS, *tail)
 

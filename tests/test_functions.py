@@ -158,3 +158,23 @@ def test_salted_role_join_equals_plain_join(spark):
     salted = model.model_role(people, credits, "actor", keys_hot=["nm0"]).drop("actor_name_id")
     plain = model.model_role(people, credits, "actor", keys_hot=[]).drop("actor_name_id")
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_malformed_money_can_become_null(spark):
+    df = _movies(spark, [
+        dict(budget="$500", usa_gross_income="$ 2", worlwide_gross_income="$ x"),
+        dict(budget="$ 5", usa_gross_income="$ 2", worlwide_gross_income="$ 3"),
+    ])
+    rows = clean.clean_money(df, on_error="null").orderBy("imdb_title_id").collect()
+    assert [(r.budget_currency, r.budget, r.worlwide_gross_income) for r in rows] == [
+        (None, None, None), ("$", 5, 3)]
+
+
+def test_reason_of_death_source_is_a_parameter(spark):
+    people = _people(spark, [dict(imdb_name_id="nm1", name="A", date_of_death="1990-01-01",
+                                  reason_of_death="illness")])
+    credits = _credits(spark, [dict(imdb_title_id="tt1", ordering=1, imdb_name_id="nm1",
+                                    category="writer")])
+    default = model.model_role(people, credits, "writer").first()
+    chosen = model.model_role(people, credits, "writer", reason_source="reason_of_death").first()
+    assert default.reason_of_death == "1990-01-01" and chosen.reason_of_death == "illness"
