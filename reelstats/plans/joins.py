@@ -79,8 +79,9 @@ def recent_directors_no_death(movies: DataFrame, directors: DataFrame, after: in
 def us_writers_birth_name(movies: DataFrame, writers: DataFrame, country: str = "USA",
                           n: int = 5) -> DataFrame:
     """Writer credits on films whose raw country is exactly ``country``, where
-    the writer's name equals the birth name.  The right join of the source
-    becomes an inner join because the country test rejects unmatched writers.
+    the writer's name equals the birth name.  Writers are kept per credit
+    (a right join from films to credits); the country test rejects credits
+    of unknown films, so an inner join gives the same rows.
     """
     films = movies.where(F.col("country") == country)
     same = writers.where(F.col("birth_name") == F.col("name"))

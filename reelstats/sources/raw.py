@@ -1,7 +1,7 @@
 """Readers for the raw film and indicator tables.
 
 Parquet exports are read with their own schema and checked against the
-declared one.  CSV exports (the original delivery format) are read with a
+declared one.  CSV deliveries are read with a
 declared schema, with inferred types, or with short rows padded.
 """
 
