@@ -13,15 +13,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _first(df: DataFrame, col: str, n: int | None) -> DataFrame:
-    ordered = df.orderBy(F.col(col).asc_nulls_first())
+def _first(df: DataFrame, col: str, n: int | None, *ties: str) -> DataFrame:
+    """Rows in ``col`` order (nulls first), ties broken by ``ties``; first ``n``."""
+    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in (col, *ties)])
     return ordered.limit(n) if n is not None else ordered
 
 
-def budget_by_language(clean: DataFrame, min_avg: float = 1_000_000, n: int | None = 12) -> DataFrame:
+def in_currency(clean: DataFrame, currency: str | None) -> DataFrame:
+    """Films whose budget is in ``currency`` (all films when None).
+
+    Budgets are stored as delivered, in many currencies; averaging them
+    together mixes units, so reports can be restricted to one currency.
+    """
+    return clean if currency is None else clean.where(F.col("budget_currency") == currency)
+
+
+def budget_by_language(clean: DataFrame, min_avg: float = 1_000_000, n: int | None = 12,
+                       currency: str | None = None) -> DataFrame:
     """Mean budget per language above ``min_avg``; the text ``None`` is excluded."""
     grouped = (
-        clean.where(F.col("language") != "None")
+        in_currency(clean, currency).where(F.col("language") != "None")
         .groupBy("language")
         .agg(F.avg("budget").alias("avg_budget"))
         .where(F.col("avg_budget") > min_avg)
@@ -57,10 +68,11 @@ def metascore_by_year(clean: DataFrame, writers_clean: DataFrame, n: int | None
 
 
 def gross_vs_budget_by_genre(clean: DataFrame, min_gross: float = 60000, n: int | None = 12,
-                             gross_name: str = "avg_usa_gross_income") -> DataFrame:
+                             gross_name: str = "avg_usa_gross_income",
+                             currency: str | None = None) -> DataFrame:
     """Mean US gross and mean budget per genre where the mean gross exceeds ``min_gross``."""
     grouped = (
-        clean.groupBy("genre")
+        in_currency(clean, currency).groupBy("genre")
         .agg(F.avg("usa_gross_income").alias(gross_name), F.avg("budget").alias("avg_budget"))
         .where(F.col(gross_name) > min_gross)
     )
@@ -116,8 +128,10 @@ def _genre_gross(clean: DataFrame) -> DataFrame:
     )
 
 
-def genres_below_avg_budget(clean: DataFrame, n: int | None = 12) -> DataFrame:
+def genres_below_avg_budget(clean: DataFrame, n: int | None = 12,
+                            currency: str | None = None) -> DataFrame:
     """Genres whose mean US gross is below the mean budget of all cleaned films."""
+    clean = in_currency(clean, currency)
     threshold = clean.agg(F.avg("budget")).scalar()
     grouped = _genre_gross(clean).where(F.col("avg_usa_gross_income") < threshold)
     return _first(grouped, "genre", n)
@@ -135,17 +149,29 @@ def titles_above_avg_vote(clean: DataFrame, ratings: DataFrame, n: int | None =
     """Cleaned films whose average vote exceeds the mean vote of all rating rows."""
     threshold = ratings.agg(F.avg("mean_vote")).scalar()
     rows = clean.where(F.col("avg_votes") > threshold).select("imdb_title_id", "title", "avg_votes")
-    return _first(rows, "title", n)
+    return _first(rows, "title", n, "imdb_title_id", "avg_votes")
+
 
+def genres_rated_lower_in_us(clean: DataFrame, ratings: DataFrame, n: int | None = 15,
+                             against: str = "own") -> DataFrame:
+    """Per genre, mean duration and voter ratings where US voters rate lower.
 
-def genres_rated_lower_in_us(clean: DataFrame, ratings: DataFrame, n: int | None = 15) -> DataFrame:
-    """Per genre, mean duration and voter ratings where US voters rate lower."""
+    ``against="own"`` compares a genre's US mean with its own non-US mean;
+    ``against="highest"`` compares it with the highest non-US mean of any
+    genre.
+    """
+    if against not in ("own", "highest"):
+        raise ValueError("against must be 'own' or 'highest'")
     joined = clean.select("imdb_title_id", "genre", "duration").join(
         ratings.select("imdb_title_id", "non_us_voters_rating", "us_voters_rating"), "imdb_title_id"
     )
-    grouped = joined.groupBy("genre").agg(
+    per_genre = joined.groupBy("genre").agg(
         F.avg("duration").alias("avg_duration"),
         F.avg("non_us_voters_rating").alias("non_us_rating_avg"),
         F.avg("us_voters_rating").alias("us_rating_avg"),
-    ).where(F.col("us_rating_avg") < F.col("non_us_rating_avg"))
-    return _first(grouped, "genre", n)
+    )
+    bound = (
+        F.col("non_us_rating_avg") if against == "own"
+        else per_genre.agg(F.max("non_us_rating_avg")).scalar()
+    )
+    return _first(per_genre.where(F.col("us_rating_avg") < bound), "genre", n)

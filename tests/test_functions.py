@@ -178,3 +178,18 @@ def test_reason_of_death_source_is_a_parameter(spark):
     default = model.model_role(people, credits, "writer").first()
     chosen = model.model_role(people, credits, "writer", reason_source="reason_of_death").first()
     assert default.reason_of_death == "1990-01-01" and chosen.reason_of_death == "illness"
+
+
+def test_report_options(spark, medium_root):
+    from reelstats.plans import analytics as A
+    from reelstats.plans.layers import Layers
+    from reelstats.sources.raw import RawTables
+
+    layers = Layers(RawTables(spark, medium_root))
+    dollars = A.budget_by_language(layers.movies_clean, n=None, currency="$").collect()
+    everything = A.budget_by_language(layers.movies_clean, n=None).collect()
+    assert dollars and len(dollars) <= len(everything)
+    own = A.genres_rated_lower_in_us(layers.movies_clean, layers.ratings, n=None).count()
+    highest = A.genres_rated_lower_in_us(layers.movies_clean, layers.ratings, n=None,
+                                         against="highest").count()
+    assert highest >= own
