@@ -144,7 +144,7 @@ def top_rated_in_genre(spark: SparkSession, root: str) -> DataFrame:
 
 def actors_using_birth_name(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, root)
-    people = layers.raw.person_names.where(F.col("birth_name") == F.col("name"))
+    people = layers.people.where(F.col("birth_name") == F.col("name"))
     return joins.actors_using_birth_name(layers.movies, layers.role("actor", people))
 
 
@@ -155,7 +155,7 @@ def recent_directors_no_death(spark: SparkSession, root: str) -> DataFrame:
 
 def us_writers_birth_name(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, root)
-    people = layers.raw.person_names.where(F.col("birth_name") == F.col("name"))
+    people = layers.people.where(F.col("birth_name") == F.col("name"))
     return joins.us_writers_birth_name(layers.movies, layers.role("writer", people))
 
 

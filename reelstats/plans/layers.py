@@ -48,14 +48,22 @@ class Layers:
         """Person ids credited so often that a join on them needs splitting."""
         return hot_keys(self.raw.title_principals, "imdb_name_id")
 
+    @property
+    def people(self) -> DataFrame:
+        """People with their source positions, from which credit ids derive."""
+        return self.raw.with_positions("person_names")
+
     def role(self, role: str, people: DataFrame | None = None) -> DataFrame:
-        people = self.raw.person_names if people is None else people
-        return model.model_role(people, self.raw.title_principals, role, self.keys_hot)
+        """The credit table of one role; ``people`` (derived from ``self.people``)
+        may pre-filter the people side."""
+        people = self.people if people is None else people
+        principals = self.raw.with_positions("title_principals")
+        return model.model_role(people, principals, role, self.keys_hot)
 
     def role_clean(self, role: str) -> DataFrame:
         """The cleaned credit table; people without both years are dropped
         before the join, which the cleaning would do after it."""
-        known = self.raw.person_names.where(
+        known = self.people.where(
             F.col("birth_year").isNotNull() & F.col("death_year").isNotNull()
         )
         return clean.clean_role(self.role(role, known), role)

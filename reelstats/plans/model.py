@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.functions.ids import ROW_REF, pair_id
 from reelstats.operators.dense_ids import with_dense_id
 from reelstats.operators.skew import bounded_broadcast, salted_join
 from reelstats.operators.unpivot import unpivot_years
@@ -61,24 +62,35 @@ def model_role(
     The film exports hold causes of death in ``date_of_death``, so that text
     is carried as ``reason_of_death``; for exports whose ``reason_of_death``
     column holds the causes, pass ``reason_source="reason_of_death"``.  Every
-    row gets a generated text id.  The join splits people credited far
+    row gets a text id: derived from the two source rows' positions when both
+    inputs carry ``_row_ref`` (see ``reelstats.functions.ids``), else random.  The join splits people credited far
     more often than others (a narrator credited on a tenth of all films) over
     several tasks.
     """
+    by_position = ROW_REF in people.columns and ROW_REF in principals.columns
+
+    def refs(alias: str) -> list:
+        return [F.col(ROW_REF).alias(alias)] if by_position else []
+
     credits = role_credits(principals, role).select(
-        "imdb_name_id", "imdb_title_id", "category", "characters"
+        "imdb_name_id", "imdb_title_id", "category", "characters", *refs("_credit_ref")
+    )
+    persons = people.select(
+        "imdb_name_id", F.col(reason_source).alias("_reason"), *PERSON_COLUMNS, *refs("_person_ref")
     )
-    persons = people.select("imdb_name_id", F.col(reason_source).alias("_reason"), *PERSON_COLUMNS)
     joined = salted_join(credits, persons, "imdb_name_id", "inner", keys_hot=keys_hot)
     id_col = role_id_column(role)
     tail = (
         ["reason_of_death", id_col] if role == "actor" else [id_col, "reason_of_death"]
     )
+    # Ids from the source positions of the credit and the person when both
+    # are known (stable under recomputation); otherwise random UUIDs.
+    ids = pair_id(F.col("_credit_ref"), F.col("_person_ref")) if by_position else F.expr("uuid()")
     return joined.select(
         *PERSON_COLUMNS,
         *CREDIT_COLUMNS,
         F.col("_reason").alias("reason_of_death"),
-        F.expr("uuid()").alias(id_col),
+        ids.alias(id_col),
     ).select(*PERSON_COLUMNS, *CREDIT_COLUMNS, *tail)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from reelstats.functions.ids import with_row_ref
 from reelstats.sources.schemas import RAW_TABLES
 
 
@@ -60,6 +61,13 @@ class RawTables:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def with_positions(self, name: str) -> DataFrame:
+        """The table with each row's source position as ``_row_ref``."""
+        key = f"{name}+ref"
+        if key not in self._cache:
+            self._cache[key] = with_row_ref(getattr(self, name))
+        return self._cache[key]
+
 
 # CSV readers.  The exports double their quotes ("say ""hi"", ok"), so the
 # escape character must be the quote itself.  An unquoted empty field is a

@@ -86,3 +86,14 @@ def test_hot_person_split_gives_the_same_credits(spark, medium_root):
     a = Counter(map(tuple, hot.drop("actor_name_id").collect()))
     b = Counter(map(tuple, plain.drop("actor_name_id").collect()))
     assert a == b and sum(a.values()) > 0
+
+
+def test_credit_ids_are_stable_across_runs(spark, odd_root):
+    first = {tuple(r) for r in jobs.model_writers(spark, odd_root).collect()}
+    second = {tuple(r) for r in jobs.model_writers(spark, odd_root).collect()}
+    assert first == second
+    ids = [r.writer_name_id for r in jobs.model_writers(spark, odd_root).collect()]
+    assert len(ids) == len(set(ids)) and all(len(i) == 36 for i in ids)
+    # The cleaned table keeps the ids of the rows it keeps.
+    cleaned = {r.writer_name_id for r in jobs.clean_writers(spark, odd_root).collect()}
+    assert cleaned and cleaned <= set(ids)
