@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.countries import raw_primary_is
 from reelstats.plans import analytics as A
 from reelstats.plans import audit_suite as S
-from reelstats.plans import clean, cross, explore, joins, model, profit, refresh
+from reelstats.plans import clean, cross, explore, joins, profit, refresh
 from reelstats.plans.layers import Layers
 from reelstats.sources import catalog
 from reelstats.sources.raw import RawTables
@@ -218,10 +218,7 @@ def _country_films(spark: SparkSession, root: str, country: str) -> Layers:
     """Layers whose film tables hold only films whose primary country is
     ``country``.  The test on the raw text is pushed to the Parquet scan and
     commutes with deduplication and cleaning, which work row by row."""
-    raw = RawTables(spark, root)
-    layers = Layers(raw)
-    layers.movies = model.model_movies(raw.movies.where(raw_primary_is(F.col("country"), country)))
-    return layers
+    return Layers(RawTables(spark, root), movie_filter=raw_primary_is(F.col("country"), country))
 
 
 def gdp_vs_budget(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.skew import hot_keys
@@ -18,8 +18,13 @@ from reelstats.sources.raw import RawTables
 
 
 class Layers:
-    def __init__(self, raw: RawTables):
+    """All tables over ``raw``.  ``movie_filter``, a predicate on raw movie
+    columns, restricts every film table to matching rows; it must be a row
+    test, which commutes with deduplication and the row-by-row cleaning."""
+
+    def __init__(self, raw: RawTables, movie_filter: Column | None = None):
         self.raw = raw
+        self.movie_filter = movie_filter
 
     @property
     def spark(self):
@@ -28,7 +33,8 @@ class Layers:
     # films and ratings
     @cached_property
     def movies(self) -> DataFrame:
-        return model.model_movies(self.raw.movies)
+        raw = self.raw.movies
+        return model.model_movies(raw if self.movie_filter is None else raw.where(self.movie_filter))
 
     @cached_property
     def ratings(self) -> DataFrame:
