@@ -254,6 +254,11 @@ def gdp_duration_correlation(spark: SparkSession, root: str) -> DataFrame:
                                           layers.country_pairs)
 
 
+def films_per_capita(spark: SparkSession, root: str) -> DataFrame:
+    layers = _layers(spark, root)
+    return cross.films_per_capita(layers.movies_geo, layers.population_long, layers.country_pairs)
+
+
 def profit_rating_correlation(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, root)
     return profit.profit_rating_correlation(layers.movies_clean, layers.ratings)
