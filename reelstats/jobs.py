@@ -259,6 +259,11 @@ def films_per_capita(spark: SparkSession, root: str) -> DataFrame:
     return cross.films_per_capita(layers.movies_geo, layers.population_long, layers.country_pairs)
 
 
+def budget_share_of_gdp(spark: SparkSession, root: str) -> DataFrame:
+    layers = _layers(spark, root)
+    return cross.budget_share_of_gdp(layers.movies_geo, layers.gdp_long, layers.country_pairs)
+
+
 def profit_rating_correlation(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, root)
     return profit.profit_rating_correlation(layers.movies_clean, layers.ratings)
