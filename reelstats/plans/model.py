@@ -61,11 +61,12 @@ def model_role(
 
     The film exports hold causes of death in ``date_of_death``, so that text
     is carried as ``reason_of_death``; for exports whose ``reason_of_death``
-    column holds the causes, pass ``reason_source="reason_of_death"``.  Every
-    row gets a text id: derived from the two source rows' positions when both
-    inputs carry ``_row_ref`` (see ``reelstats.functions.ids``), else random.  The join splits people credited far
-    more often than others (a narrator credited on a tenth of all films) over
-    several tasks.
+    column holds the causes, pass ``reason_source="reason_of_death"``.
+
+    Every row gets a text id, derived from the two source rows' positions
+    when both inputs carry ``_row_ref`` (see ``reelstats.functions.ids``) and
+    random otherwise.  The join splits people credited far more often than
+    others (a narrator credited on a tenth of all films) over several tasks.
     """
     by_position = ROW_REF in people.columns and ROW_REF in principals.columns
 
