@@ -374,7 +374,7 @@ def merge_movie_drops(spark: SparkSession, root: str) -> DataFrame:
     """
     source = os.path.abspath(root)
     key = hashlib.sha1(source.encode()).hexdigest()[:16]
-    base = os.path.join(catalog.work_dir(spark), "movie_drops", key)
+    base = os.path.join(catalog.work_dir(spark), "movie_drops_bucketed", key)
     table = merge.merge_movie_drops(
         spark, source, os.path.join(base, "table"), os.path.join(base, "checkpoint"),
         MOVIES, file_glob="movies*.parquet",

@@ -1,4 +1,4 @@
-"""Keep the modeled movies table current from a folder of movie drops.
+"""Keep a modeled movies table current from a folder of movie drops.
 
 New files in the drop folder are read as a stream.  Each micro-batch is
 reduced to its distinct rows and merged into the target table: a row is
@@ -6,18 +6,25 @@ appended only if no identical row (all columns equal, null equal to null) is
 stored already.  The stream's checkpoint records which files were consumed,
 and the merge itself is idempotent, so a batch replayed after a stop adds
 nothing twice and a restart resumes where the last run ended.
+
+The target is partitioned by a hash bucket of the key column (the title id),
+so each batch compares itself only with the stored buckets it touches rather
+than with the whole table.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reelstats.operators.skew import row_bound_holds
 
+# Partition column of the stored table (a visible name: Spark skips folders starting with "_").
+BUCKET = "merge_bucket"
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -26,34 +33,52 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def ensure_target(spark: SparkSession, target_path: str, schema: StructType) -> None:
-    """Create an empty Parquet table at ``target_path`` if there is none."""
+def _bucket_of(key: str | None, columns: list[str], buckets: int) -> Column:
+    hashed = F.xxhash64(F.col(key)) if key else F.xxhash64(*[F.col(c) for c in columns])
+    return F.pmod(hashed, F.lit(buckets)).cast("int")
+
+
+def stored_rows(spark: SparkSession, target_path: str, schema: StructType) -> DataFrame:
+    """The stored table, bucket column included (empty if nothing is stored)."""
+    full = StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())])
     if not _exists(spark, target_path):
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(target_path)
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(target_path)
 
 
-def new_rows(batch: DataFrame, stored: DataFrame, key: str | None = None,
-             max_broadcast_keys: int = 1_000_000) -> DataFrame:
-    """Distinct rows of ``batch`` that are not already in ``stored``.
+def new_rows(batch: DataFrame, stored: DataFrame, key: str | None = "imdb_title_id",
+             buckets: int = 64, max_broadcast_keys: int = 1_000_000) -> DataFrame:
+    """Distinct rows of ``batch`` not already in ``stored``, with their bucket.
 
-    When a ``key`` column is given, only stored rows sharing a key with the
-    batch take part in the comparison; the batch's keys are broadcast when
-    there are at most ``max_broadcast_keys`` of them.
+    Only the stored buckets the batch touches are read (at most ``buckets``
+    values, so the list is bounded), and when a ``key`` is given only stored
+    rows sharing a key with the batch take part; the batch's keys are
+    broadcast when there are at most ``max_broadcast_keys`` of them.
     """
-    fresh = batch.distinct()
+    columns = batch.columns
+    fresh = batch.distinct().withColumn(BUCKET, _bucket_of(key, columns, buckets))
+    touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+    candidates = stored.where(F.col(BUCKET).isin(touched))
     if key is not None:
         keys = fresh.select(key).distinct()
         if row_bound_holds(keys, max_broadcast_keys):
             keys = F.broadcast(keys)
-        stored = stored.join(keys, key, "left_semi")
-    cond = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(stored[c]) for c in fresh.columns])
-    return fresh.join(stored, cond, "left_anti")
+        candidates = candidates.join(keys, key, "left_semi")
+    cond = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(candidates[c]) for c in columns])
+    return fresh.join(candidates, cond, "left_anti")
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, target_path: str, key: str | None) -> None:
+def merge_batch(spark: SparkSession, batch: DataFrame, target_path: str,
+                key: str | None = "imdb_title_id", buckets: int = 64) -> None:
     """Append the batch's new distinct rows to the table at ``target_path``."""
-    stored = spark.read.schema(batch.schema).parquet(target_path)
-    new_rows(batch, stored, key).write.mode("append").parquet(target_path)
+    stored = stored_rows(spark, target_path, batch.schema)
+    added = new_rows(batch, stored, key, buckets)
+    added.write.mode("append").partitionBy(BUCKET).parquet(target_path)
+
+
+def merged_table(spark: SparkSession, target_path: str, schema: StructType) -> DataFrame:
+    """The stored rows with the input columns only."""
+    return stored_rows(spark, target_path, schema).drop(BUCKET)
 
 
 def merge_movie_drops(
@@ -65,6 +90,7 @@ def merge_movie_drops(
     file_glob: str = "*.parquet",
     key: str | None = "imdb_title_id",
     max_files_per_batch: int | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Merge every not-yet-seen drop file into the target and return the table.
 
@@ -72,18 +98,17 @@ def merge_movie_drops(
     which suits a scheduled job; the same function with a continuous trigger
     keeps a long-running stream.
     """
-    ensure_target(spark, target_path, schema)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     stream = reader.parquet(source_dir)
     query = (
         stream.writeStream.foreachBatch(
-            lambda batch, _batch_id: merge_batch(spark, batch, target_path, key)
+            lambda batch, _batch_id: merge_batch(spark, batch, target_path, key, buckets)
         )
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(schema).parquet(target_path)
+    return merged_table(spark, target_path, schema)

@@ -38,7 +38,17 @@ def test_drops_merge_to_distinct_rows_and_resume(spark, odd_root):
 def test_replayed_batch_adds_nothing(spark, odd_root):
     movies = spark.read.parquet(os.path.join(odd_root, "movies.parquet"))
     target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
-    merge.ensure_target(spark, target, MOVIES)
     merge.merge_batch(spark, movies, target, "imdb_title_id")
     merge.merge_batch(spark, movies, target, "imdb_title_id")
-    assert _rows(spark.read.parquet(target)) == _rows(movies.distinct())
+    assert _rows(merge.merged_table(spark, target, MOVIES)) == _rows(movies.distinct())
+
+
+def test_batch_reads_only_the_buckets_it_touches(spark, odd_root):
+    movies = spark.read.parquet(os.path.join(odd_root, "movies.parquet"))
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
+    merge.merge_batch(spark, movies, target, "imdb_title_id", buckets=16)
+    one = movies.limit(1)
+    stored = merge.stored_rows(spark, target, MOVIES)
+    plan = merge.new_rows(one, stored, "imdb_title_id", 16)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(merge_bucket" in plan or "merge_bucket IN" in plan
+    assert merge.new_rows(one, stored, "imdb_title_id", 16).count() == 0
