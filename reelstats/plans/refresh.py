@@ -40,14 +40,16 @@ _VIEW_COUNTS = StructType([StructField("view_name", StringType()), StructField("
 
 def film_buckets(spark: SparkSession) -> tuple[str, int]:
     """Bucketing of the stored film tables: by title id, into the number of
-    buckets set as ``reelstats.film_buckets`` (default: shuffle partitions).
+    buckets set as ``reelstats.film_buckets``.
 
     Every film table of a run uses the same count, so joins between them on
     ``imdb_title_id`` (ratings with credits, films with ratings) need no
-    shuffle when read back.
+    shuffle when read back.  Without the setting the count is the shuffle
+    partition count, at most 64; large deployments set it from
+    ``reelstats.session.sizing_conf``.
     """
-    default = spark.conf.get("spark.sql.shuffle.partitions")
-    return "imdb_title_id", int(spark.conf.get("reelstats.film_buckets", default))
+    default = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 64)
+    return "imdb_title_id", int(spark.conf.get("reelstats.film_buckets", str(default)))
 
 
 def _summary(spark: SparkSession, rows: list[tuple[str, int]], schema=_COUNTS) -> DataFrame:
