@@ -237,8 +237,10 @@ def create_views(spark: SparkSession, names: list[str] | None = None) -> None:
 
 def publish_views(spark: SparkSession, root: str) -> DataFrame:
     """Store the tables the views read, then create or replace all six views."""
-    refresh_film_tables(spark, root, dumps=False)
-    refresh_indicator_tables(spark, root)
+    _in_parallel({
+        "films": lambda: refresh_film_tables(spark, root, dumps=False),
+        "indicators": lambda: refresh_indicator_tables(spark, root),
+    })
     create_views(spark)
     rows = [(name.split(".", 1)[1], spark.table(name).count()) for name in VIEWS]
     return _summary(spark, rows, _VIEW_COUNTS)
@@ -281,9 +283,11 @@ def audit_report(spark: SparkSession, root: str) -> DataFrame:
     tables, and publish the combined report as ``quality.audit_report``."""
     from reelstats.plans.audit_suite import combined_report
 
-    ingest_staging(spark, root)
-    refresh_film_tables(spark, root, dumps=False)
-    refresh_indicator_tables(spark, root)
+    _in_parallel({
+        "staging": lambda: ingest_staging(spark, root),
+        "films": lambda: refresh_film_tables(spark, root, dumps=False),
+        "indicators": lambda: refresh_indicator_tables(spark, root),
+    })
     staged = RawTables(spark, root)
     report = combined_report(StoredLayers(spark), _StagedTables(spark, staged))
     return catalog.publish_table(spark, report, f"{QUALITY}.audit_report")
