@@ -23,7 +23,8 @@ MARK = "\x01"
 ENDS = (". ", "! ", "? ", ", ", "\n")
 LINE = r"[^\n]*?(?:[.!?,] |\n|\z)"
 # Independent cuttings: where one splits a passage badly, another finds its lines.
-CUTTINGS = 3
+CUTTINGS = 2
+LINES = 0xFFFFF
 FEWEST_WORDS = 25
 WORD = r"[^\\x20\\x09-\\x0D]+"
 
@@ -37,21 +38,24 @@ def lines_of(text: Column) -> Column:
             .otherwise(F.split(marked, MARK)))
 
 
-def chunk_bounds(hashes: str, cutting: int) -> str:
-    """SQL for the ends of the chunks: a line at which the rolling hash of it and the line before is even ends one."""
-    return f"""filter(sequence(1, size({hashes})), i -> i = size({hashes})
-        or pmod(xxhash64({hashes}[i - 1], {hashes}[greatest(i - 2, 0)], {cutting}), 2) = 0)"""
+def chunks_of(docs: DataFrame) -> DataFrame:
+    """One row for each chunk of at least two lines of ``hashes``: ``hash``, ``doc``, ``start``, ``end`` and ``at``.
 
+    ``at`` orders all chunks: by 44 bits of the document's key, then by line.
 
-def chunks_of(docs: DataFrame) -> DataFrame:
-    """One row for each chunk of at least two lines of ``hashes``: ``doc``, ``start``, ``end`` and ``hash``."""
-    bounds = F.flatten(F.array(*[F.expr(f"""transform(b{c}, (e, k) -> named_struct(
-        'start', if(k = 0, 0, b{c}[k - 1]), 'end', e))""") for c in range(CUTTINGS)]))
-    return (docs.withColumns({f"b{c}": F.expr(chunk_bounds("hashes", c)) for c in range(CUTTINGS)})
-            .select("doc", "hashes", F.explode(F.array_distinct(F.filter(
-                bounds, lambda c: c["end"] - c["start"] > 1))).alias("c"))
-            .select("doc", "c.start", "c.end",
-                    F.expr("xxhash64(slice(hashes, c.start + 1, c.end - c.start))").alias("hash")))
+    ``rolling`` hashes each line with the one before it.  A chunk ends at a
+    line whose rolling hash has the cutting's bit clear.
+    """
+    ends = {f"b{c}": F.expr(f"filter(sequence(1, size(rolling)), i -> i = size(rolling) or getbit(rolling[i - 1], {c}) = 0)")
+            for c in range(CUTTINGS)}
+    spans = F.flatten(F.array(*[F.expr(f"""filter(transform({b}, (e, k) -> named_struct(
+        'start', if(k = 0, 0, {b}[k - 1]), 'end', e)), c -> c.end - c.start > 1)""") for b in ends]))
+    chunk = """transform(spans, c -> named_struct('start', c.start, 'end', c.end,
+        'hash', xxhash64(slice(hashes, c.start + 1, c.end - c.start))))"""
+    return (docs.withColumn("rolling", F.expr("transform(hashes, (h, k) -> xxhash64(h, hashes[greatest(k - 1, 0)]))"))
+            .withColumns(ends).select("doc", "hashes", spans.alias("spans"))
+            .select("doc", F.explode(F.expr(chunk)).alias("c"))
+            .select("c.hash", "doc", "c.start", "c.end", F.expr(f"(doc & ~{LINES}L) | least(c.start, {LINES})").alias("at")))
 
 
 # The text of the lines from one place to another, without the separators at line ends.
@@ -72,30 +76,32 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    fewest_words: int = FEWEST_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut out of the text, and ``removed_lines``, their number of lines.
 
-    The first occurrence, by document id (null first) and then by place,
-    stays.  Runs of repeated lines of fewer than ``fewest_words`` words stay
-    too, so that short headings and licence lines remain.  Null texts stay
-    null.  Rows with the same id and text are one document: they lose the same
-    lines.  A column already called ``removed_lines`` is replaced.
+    One occurrence stays: that in the document whose hash of id and text is
+    least, so one document keeps all it shares with later ones.  Runs of
+    repeated lines of fewer than ``fewest_words`` words stay too, so that short
+    headings and licence lines remain.  Null texts stay null.  Rows with the
+    same id and text are one document: they lose the same lines.  A column
+    already called ``removed_lines`` is replaced.
     """
     kept = without(docs, ["removed_lines"])
     column = F.col(quoted(text))
     packed = kept.select(
-        F.struct(F.col(quoted(doc_id)).alias("id"), F.xxhash64(column).alias("text")).alias("doc"),
-        column.alias("text"), F.struct(*[F.col(quoted(c)) for c in kept.columns]).alias("row"))
+        F.xxhash64(quoted(doc_id), column).alias("doc"), column.alias("text"),
+        F.struct(*[F.col(quoted(c)) for c in kept.columns]).alias("row"))
     texts = packed.select("doc", "text")
     hashes = F.transform(lines_of(F.col("text")), lambda line: F.xxhash64(F.rtrim(line)))
-    chunks = chunks_of(texts.select("doc", hashes.alias("hashes")).filter("size(hashes) > 1"))
-
-    place = F.struct("doc", "start", "end")
-    repeated = (chunks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .filter("first != last").select("hash", "first"))
-    found = chunks.join(repeated, "hash").select("doc", "start", "end", "hash", "first")
-    firsts = (repeated.select("first.doc", "hash", "first").groupBy("doc").agg(F.collect_list(F.struct("hash", "first")).alias("own"))
-              .join(texts.dropDuplicates(["doc"]), "doc")
-              .select("own", lines_of(F.col("text")).alias("lines")).select("lines", F.explode("own").alias("own"))
-              .select("own.hash", F.expr(PASSAGE.format("own.first")).alias("passage")))
-    others = (found.filter(F.struct("doc", "start", "end") != F.col("first")).join(firsts, "hash")
+    chunks = chunks_of(texts.select("doc", hashes.alias("hashes")))
+
+    repeated = (chunks.groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("last"),
+                                           F.min(F.col("end") - F.col("start")).alias("n"))
+                .filter("first != last").select("hash", "first", "n"))
+    passages = (repeated.groupBy(F.shiftright("first", 20).alias("top"))
+                .agg(F.collect_list(F.expr(f"""named_struct('hash', hash, 'start', cast(first & {LINES} as int),
+                    'end', cast(first & {LINES} as int) + n)""")).alias("own"))
+                .join(texts.withColumn("top", F.shiftright("doc", 20)), "top")
+                .select("own", lines_of(F.col("text")).alias("lines")).select("lines", F.explode("own").alias("own"))
+                .groupBy("own.hash").agg(F.first(F.expr(PASSAGE.format("own"))).alias("passage")))
+    others = (chunks.join(repeated, "hash").filter("at != first").join(passages, "hash")
               .groupBy("doc").agg(F.collect_list(F.struct("start", "end", "passage")).alias("repeats")))
 
     words = F.expr(f"""filter({MERGED}, c -> regexp_count(

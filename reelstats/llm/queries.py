@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import decontamination, language_id, line_chunks, mixing, near_duplicates, vector_search, weak_quality
+from reelstats.llm import (chat, decontamination, language_id, lattice_lm, line_chunks, mixing, near_duplicates, toxicity,
+                           vector_search, weak_quality)
 from reelstats.llm.text import held_out, table
 
 
@@ -59,3 +60,23 @@ def remove_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates_of(spark: SparkSession, root: str) -> DataFrame:
     """The class of similar documents of every document, its exact copies and its links to other texts."""
     return near_duplicates.join_similar(table(spark, root, "documents").select("doc_id", "text"))
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document; one fold in five is kept out of training."""
+    docs = table(spark, root, "documents").select("doc_id", "text").withColumn("held_out", held_out("doc_id", 5, 0))
+    labels = table(spark, root, "labels").select("doc_id", "toxic")
+    model = toxicity.learn(docs.filter(~F.col("held_out")).join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of every document beside that of a word unigram; one fold in five is kept out of the model."""
+    docs = table(spark, root, "documents").select("doc_id", "text", "lang").withColumn("held_out", held_out("doc_id", 5, 1))
+    return lattice_lm.learn_and_score(spark, docs, "held_out").select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repair_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation with its roles repaired, rendered for training."""
+    return chat.repair(table(spark, root, "conversations"))

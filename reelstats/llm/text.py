@@ -87,27 +87,35 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(np.concatenate(([np.uint64(1)], np.full(max(n - 1, 0), base))), dtype=np.uint64)
 
 
+def word_letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all words of all texts, where each word begins in them, and where each text's words begin.
+
+    Both places have an entry more than there are words or texts.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    data = LOWER[np.frombuffer(b"\n".join([*texts.to_pylist(), b""]), np.uint8)]
+    size = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+    inside = IN_WORD[data]
+    edges = np.flatnonzero(np.diff(inside.astype(np.int8), prepend=0, append=0))
+    begins = np.concatenate(([0], np.cumsum(edges[1::2] - edges[::2])))
+    return data[inside], begins, np.searchsorted(edges[::2], np.concatenate(([0], np.cumsum(size + 1))))
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of all texts, and where each text's words begin.
 
     The second array has one entry more than there are texts; null texts have no words.
     """
-    texts = texts.cast(pa.large_binary())
-    joined = pa.array([b"\n".join(b"" if t is None else t for t in texts.to_pylist())], pa.large_binary())
-    data = LOWER[np.frombuffer(joined.buffers()[2], np.uint8)] if len(joined[0].as_py()) else np.zeros(0, np.uint8)
-    size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    inside = IN_WORD[data]
-    edges = np.flatnonzero(np.diff(inside.astype(np.int8), prepend=0, append=0))
-    starts, ends = edges[::2], edges[1::2]
-    firsts = np.concatenate(([0], np.cumsum(size + 1)))
-    offsets = np.searchsorted(starts, firsts)
-    if not len(starts):
-        return np.zeros(0, np.uint64), offsets
-    lengths = ends - starts
-    begins = np.cumsum(lengths) - lengths
-    place = np.arange(lengths.sum()) - np.repeat(begins, lengths)
-    letters = data[inside].astype(np.uint64) * powers(LETTER_BASE, int(lengths.max()))[place]
-    return mixed(np.add.reduceat(letters, begins)), offsets
+    letters, begins, offsets = word_letters(texts)
+    return hashed_words(letters, begins), offsets
+
+
+def hashed_words(letters: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    lengths = np.diff(begins)
+    if not len(lengths):
+        return np.zeros(0, np.uint64)
+    place = np.arange(len(letters)) - np.repeat(begins[:-1], lengths)
+    return mixed(np.add.reduceat(letters.astype(np.uint64) * powers(LETTER_BASE, int(lengths.max()))[place], begins[:-1]))
 
 
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
