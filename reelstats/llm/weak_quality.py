@@ -10,6 +10,7 @@ also judges texts on which no heuristic votes.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -106,36 +107,51 @@ def posterior(counts: dict[int, int], rounds: int = 100) -> dict[int, float]:
     return {p: float(f) for p, f in zip(counts, fine)}
 
 
-def shape(word: str) -> str:
-    """The kinds of characters in a word, runs shortened: ``The!!`` is ``Aa!``."""
-    kinds = re.sub(r"[^\W\d_]", lambda m: "A" if m[0].isupper() else "a", word)
-    return re.sub(r"(.)\1+", r"\1", re.sub(r"\d", "0", kinds))[:12]
+class Kinds(dict):
+    """For ``str.translate``: letters become ``a`` or ``A``, digits ``0``; the rest stays."""
 
+    def __missing__(self, code: int) -> int:
+        char = chr(code)
+        self[code] = ord("A" if char.isupper() else "a" if char.isalpha() else "0" if char.isdigit() else char)
+        return self[code]
 
-def bin_of(feature: str) -> int:
-    hashed = np.uint32(2166136261)
-    with np.errstate(over="ignore"):
-        for byte in feature.encode():
-            hashed = (hashed ^ np.uint32(byte)) * np.uint32(16777619)
-    return int(hashed ^ hashed >> np.uint32(15)) % BINS
+
+class Bins(dict):
+    """The feature bin of each word, by its kinds of characters with runs shortened: ``The!!`` is ``Aa!``."""
+
+    most = 500_000  # words remembered in a task
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.kinds, self.shapes = Kinds(), {}
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > self.most:
+            self.clear()
+            self.shapes.clear()
+        kinds = word.translate(self.kinds)
+        if kinds not in self.shapes:
+            self.shapes[kinds] = zlib.crc32(re.sub(r"(.)\1+", r"\1", kinds)[:12].encode("utf-8", "replace")) % BINS
+        self[word] = self.shapes[kinds]
+        return self[word]
+
+
+REPEATED = zlib.crc32(b"repeated") % BINS
 
 
 class Features:
-    """Bins of a text's words: the shape, and whether the word repeats one of the two before it."""
+    """The bin of each of a text's words; words that repeat one of the two before them share a bin of their own."""
 
-    def __init__(self, most: int = 200_000):
-        self.bins: dict[str, tuple[int, int]] = {}
-        self.most = most
+    def __init__(self) -> None:
+        self.bins = Bins()
 
     def __call__(self, text: str | None) -> np.ndarray:
         words = (text or "").split()
-        if len(self.bins) > self.most:
-            self.bins.clear()
-        for word in set(words) - self.bins.keys():
-            self.bins[word] = bin_of(shape(word)), bin_of("repeated")
-        found = np.array([self.bins[w] for w in words], np.int64).reshape(-1, 2)
-        again = np.array([w == a or w == b for w, a, b in zip(words, ["", *words], ["", "", *words])], bool)
-        return np.where(again, found[:, 1], found[:, 0])
+        found = np.fromiter(map(self.bins.__getitem__, words), np.int64, len(words))
+        same = np.fromiter(map(hash, words), np.int64, len(words))
+        for back in (1, 2):
+            found[back:][same[back:] == same[:-back]] = REPEATED
+        return found
 
 
 def shares(bins: np.ndarray) -> np.ndarray:
