@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-SIGNED_DIGITS = r"^-?[0-9]+$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+SIGNED_DIGITS = r"^-?[0-9]+\z"
 
 
 def strict_date(value: Column) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A currency token without spaces, one space, and a whole amount of digits.
-STRICT_MONEY = r"^[^ ]* [0-9]+$"
-DIGITS = r"^[0-9]+$"
+STRICT_MONEY = r"^[^ ]+ [0-9]+\z"
+DIGITS = r"^[0-9]+\z"
 
 
 def _fail(column_name: str, value: Column, on_error: str = "fail") -> Column:

@@ -7,7 +7,6 @@ return what they stored.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -367,16 +366,16 @@ def v_avg_gdp_to_duration(spark: SparkSession, root: str) -> DataFrame:
 # Streaming
 
 def merge_movie_drops(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the movie files of ``root`` into a live modeled movies table.
+    """Merge the movie rows of ``root`` into the table ``modeled.movies`` and return it.
 
-    The table and the stream's progress live under the session's work folder,
-    keyed by the source folder, so a rerun resumes instead of starting over.
+    ``movies.parquet`` may be a file or a folder of part files, on any file
+    system.  The stream's progress and its merged rows live under the session's
+    work folder, keyed by the source folder, so a rerun resumes instead of
+    starting over.  The last letter stands as a pattern because a stream lists
+    a single file only through one.
     """
-    source = os.path.abspath(root)
-    key = hashlib.sha1(source.encode()).hexdigest()[:16]
-    base = os.path.join(catalog.work_dir(spark), "movie_drops_bucketed", key)
-    table = merge.merge_movie_drops(
-        spark, source, os.path.join(base, "table"), os.path.join(base, "checkpoint"),
-        MOVIES, file_glob="movies*.parquet",
-    )
-    return table
+    key = hashlib.sha1(root.encode()).hexdigest()[:16]
+    base = f"{catalog.work_dir(spark)}/movie_merge/{key}"
+    merged = merge.merge_movie_drops(
+        spark, f"{root}/movies.parque[t]", f"{base}/table", f"{base}/checkpoint", MOVIES)
+    return catalog.publish_table(spark, merged, f"{refresh.MODELED}.movies")

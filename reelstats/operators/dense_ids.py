@@ -36,8 +36,9 @@ def with_dense_id(
     spark = df.sparkSession
     order = list(order_cols or df.columns)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # One shuffle by bucket feeds both the numbering and the bucket sizes.
-    keyed = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*order), F.lit(n))).repartition(n, _BUCKET)
+    # One shuffle by bucket feeds both the numbering and the bucket sizes.  It names no
+    # partition count, so adaptive execution merges the partitions of a small table.
+    keyed = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*order), F.lit(n))).repartition(_BUCKET)
     ranked = keyed.withColumn(
         _RANK, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order))
     )

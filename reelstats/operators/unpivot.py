@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BLANKS = " \t\n\x0b\f\r"
+# Numbers written in digits; words and suffixes that a cast would take are not numbers here.
+WHOLE = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 
 def unpivot_years(
     wide: DataFrame,
@@ -22,7 +27,7 @@ def unpivot_years(
     ``Expand``: no shuffle.
     """
     long = wide.unpivot(id_cols, year_cols, "_year_col", "_cell")
-    cell = F.trim(F.col("_cell"))
+    cell = F.btrim(F.col("_cell"), F.lit(BLANKS))
     value = F.when(cell.isNull() | (cell == ""), F.lit(None).cast(value_type)).otherwise(
         _strict_cast(cell, value_type)
     )
@@ -31,7 +36,8 @@ def unpivot_years(
 
 
 def _strict_cast(cell, value_type: str):
-    converted = cell.try_cast(value_type)
+    pattern = DECIMAL if value_type in ("double", "float") or value_type.startswith("decimal") else WHOLE
+    converted = F.when(cell.rlike(pattern), cell.try_cast(value_type))
     return F.when(converted.isNotNull(), converted).otherwise(
         F.raise_error(F.concat(F.lit(f"not a {value_type} number: "), cell)).cast(value_type)
     )

@@ -114,10 +114,14 @@ def combined_report(layers, raw) -> DataFrame:
         F.concat_ws(" -> ", "key_column", "parent_table").alias("detail"),
         F.col("child_rows").alias("observed"), F.col("orphan_rows").alias("problems"),
     )
-    nk = null_keys(layers).select(
+    sizes = reduce(lambda a, b: a.union(b), [
+        layers.bridge(role).agg(F.count(F.lit(1)).alias("bridge_rows"))
+        .select(F.lit(f"bridge_{role}s").alias("bridge_table"), "bridge_rows")
+        for role in ("actor", "writer", "director")])
+    nk = null_keys(layers).join(sizes, "bridge_table").select(
         F.lit("bridge_orphans").alias("check"), text("bridge_table").alias("subject"),
         F.concat_ws(" -> ", F.lit("imdb_title_id"), "parent_table").alias("detail"),
-        F.col("null_key_rows").alias("observed"), F.col("orphan_rows").alias("problems"),
+        F.col("bridge_rows").alias("observed"), F.col("orphan_rows").alias("problems"),
     )
     ch = childless(layers).select(
         F.lit("childless").alias("check"), F.lit("model_movies").alias("subject"),

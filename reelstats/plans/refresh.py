@@ -38,18 +38,18 @@ _COUNTS = StructType([StructField("table_name", StringType()), StructField("row_
 _VIEW_COUNTS = StructType([StructField("view_name", StringType()), StructField("row_count", LongType())])
 
 
-def film_buckets(spark: SparkSession) -> tuple[str, int]:
+def film_buckets(spark: SparkSession) -> tuple[str, int] | None:
     """Bucketing of the stored film tables: by title id, into the number of
     buckets set as ``reelstats.film_buckets``.
 
     Every film table of a run uses the same count, so joins between them on
     ``imdb_title_id`` (ratings with credits, films with ratings) need no
-    shuffle when read back.  Without the setting the count is the shuffle
-    partition count, at most 64; large deployments set it from
-    ``reelstats.session.sizing_conf``.
+    shuffle when read back.  Without the setting the tables are not bucketed
+    and are written by as many tasks as their plans have; large deployments
+    set it from ``reelstats.session.sizing_conf``.
     """
-    default = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 64)
-    return "imdb_title_id", int(spark.conf.get("reelstats.film_buckets", str(default)))
+    buckets = spark.conf.get("reelstats.film_buckets", None)
+    return ("imdb_title_id", int(buckets)) if buckets else None
 
 
 def _summary(spark: SparkSession, rows: list[tuple[str, int]], schema=_COUNTS) -> DataFrame:

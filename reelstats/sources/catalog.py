@@ -25,11 +25,13 @@ def new_run_id() -> str:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for job state: the session's ``spark.checkpoint.dir``.
 
-    Falls back to a folder inside the warehouse when the setting is absent.
+    A session on a single machine may leave it unset and uses a folder inside its warehouse.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return os.path.join(_strip_scheme(spark.conf.get("spark.sql.warehouse.dir")), "_work")
 
 
@@ -74,13 +76,18 @@ def publish_table(
             .bucketBy(n, column).sortBy(column).option("path", location)
             .saveAsTable(staged)
         )
-        _drop_external(spark, name)
-        spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+        if _moved(spark, name, location, df, buckets=n):
+            spark.sql(f"DROP TABLE {staged}")
+        else:
+            _drop_external(spark, name)
+            spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
         return spark.table(name)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
+    if not partition_by and _moved(spark, name, location, df):
+        return spark.table(name)
     _drop_external(spark, name)
     spark.catalog.createTable(name, path=location, source="parquet")
     if partition_by:
@@ -88,6 +95,22 @@ def publish_table(
     return spark.table(name)
 
 
+def _moved(spark: SparkSession, name: str, location: str, df: DataFrame, buckets: int = 0) -> bool:
+    """Point an existing entry of the same columns and buckets at ``location``.
+
+    Readers then find either the old version or the new one at any moment.
+    """
+    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType != "EXTERNAL":
+        return False
+    details = {r[0]: r[1] for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    same = [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in df.schema]
+    if not same or int(details.get("Num Buckets", 0)) != buckets or "# Partition Information" in details:
+        return False
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+    return True
+
+
 def _drop_external(spark: SparkSession, name: str) -> None:
     """Remove the catalog entry of an external table; its files stay."""
     if spark.catalog.tableExists(name):

@@ -80,6 +80,19 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True, escape='"')
 
 
+def _checked_header(spark: SparkSession, path: str, schema: StructType) -> list[str]:
+    """The header's own names, which must be the declared ones in order.
+
+    Case, and spaces instead of underscores (``Country Name``), don't matter.
+    """
+    header = spark.read.csv(path, header=True, escape='"').columns
+    plain = [name.strip().replace(" ", "_").lower() for name in header]
+    declared = [f.name.lower() for f in schema.fields]
+    if plain != declared:
+        raise ValueError(f"header of {path} is {header}, not {schema.fieldNames()}")
+    return header
+
+
 def read_csv_declared(spark: SparkSession, path: str, schema: StructType,
                       multiline: bool = False) -> DataFrame:
     """Load CSV against a declared schema.
@@ -88,10 +101,12 @@ def read_csv_declared(spark: SparkSession, path: str, schema: StructType,
     row fails the read.  ``multiline`` allows quoted fields holding line
     breaks (each file is then read by one task).
     """
-    return spark.read.schema(schema).csv(
+    header = _checked_header(spark, path, schema)
+    own = StructType([StructField(name, f.dataType, True) for name, f in zip(header, schema.fields)])
+    return spark.read.schema(own).csv(
         path, header=True, escape='"', mode="FAILFAST", enforceSchema=False, multiLine=multiline,
         nullValue=NULL_MARKER,
-    )
+    ).toDF(*schema.fieldNames())
 
 
 _SPARE = "_spare_field"
@@ -106,6 +121,7 @@ def read_csv_jagged(spark: SparkSession, path: str, schema: StructType,
     Values are then cast to the declared types; a value that does not convert
     fails the job.
     """
+    _checked_header(spark, path, schema)
     text_schema = StructType(
         [StructField(f.name, StringType(), True) for f in schema.fields]
         + [StructField(_SPARE, StringType(), True)]

@@ -73,7 +73,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target_path: str,
     """Append the batch's new distinct rows to the table at ``target_path``."""
     stored = stored_rows(spark, target_path, batch.schema)
     added = new_rows(batch, stored, key, buckets)
-    added.write.mode("append").partitionBy(BUCKET).parquet(target_path)
+    # Rows of a bucket meet in one task, or few, so a batch writes few files.
+    added.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(target_path)
 
 
 def merged_table(spark: SparkSession, target_path: str, schema: StructType) -> DataFrame:
@@ -87,7 +88,7 @@ def merge_movie_drops(
     target_path: str,
     checkpoint_path: str,
     schema: StructType,
-    file_glob: str = "*.parquet",
+    file_glob: str | None = None,
     key: str | None = "imdb_title_id",
     max_files_per_batch: int | None = None,
     buckets: int = 64,
@@ -98,7 +99,9 @@ def merge_movie_drops(
     which suits a scheduled job; the same function with a continuous trigger
     keeps a long-running stream.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     stream = reader.parquet(source_dir)

@@ -22,7 +22,7 @@ WHOLE = {"model_actors", "model_directors", "model_writers", "clean_actors", "cl
          "clean_writers"}
 LIMITS = {"clean_preview": 50, "actors_using_birth_name": 5, "us_writers_birth_name": 5,
           "recent_directors_no_death": 5, "low_votes_by_title": 12, "best_ratings_by_writer": 12,
-          "popular_in_year": 12, "top_rated_in_genre": 5, "writers_liked_abroad": 5}
+          "writers_liked_abroad": 5}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
