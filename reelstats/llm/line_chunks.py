@@ -111,6 +111,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
            .withColumn("same", F.expr(f"filter(repeats, c -> c.passage = {PASSAGE.format('c')})"))
            .withColumn("runs", words)
            .withColumn("left", F.when(F.size("runs") > 0, F.expr(REST)).otherwise(F.col("text"))))
-    removed = F.aggregate("runs", F.lit(0), lambda n, c: n + c["end"] - c["start"])
-    return cut.select(*[F.col("left").alias(c) if c == text else F.col("row")[c].alias(c) for c in kept.columns],
-                      F.coalesce(removed, F.lit(0)).alias("removed_lines"))
+    removed = F.coalesce(F.aggregate("runs", F.lit(0), lambda n, c: n + c["end"] - c["start"]), F.lit(0))
+    # Exploding one struct keeps later filters on these columns from working the text out again.
+    cut = cut.select("row", F.explode(F.array(F.struct(F.col("left").alias("text"), removed.alias("removed")))).alias("cut"))
+    return cut.select(*[F.col("cut.text").alias(c) if c == text else F.col("row")[c].alias(c) for c in kept.columns],
+                      F.col("cut.removed").alias("removed_lines"))

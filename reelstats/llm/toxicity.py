@@ -21,6 +21,7 @@ from reelstats.llm.text import LETTER_BASE, append_columns, hashed_words, mixed,
 WINDOW, STRIDE = 32, 24
 BINS, WIDTH, HIDDEN = 1 << 13, 8, 8
 GRAMS = (3, 5)
+SMALL = 0.02
 # Most labelled documents of each class that the network learns from; texts of up to SHORT characters go first.
 SAMPLE, SHORT = 1000, 3000
 Model = dict[str, np.ndarray]
@@ -74,7 +75,8 @@ def new_model(seed: int = 0) -> Model:
     shapes = {"words": (BINS, WIDTH), "grams": (BINS, WIDTH), "input": (2 * WIDTH, 6 * HIDDEN), "input_bias": (6 * HIDDEN,),
               "forth": (HIDDEN, 3 * HIDDEN), "back": (HIDDEN, 3 * HIDDEN), "attention": (2 * HIDDEN,),
               "output": (2 * HIDDEN,), "bias": (1,)}
-    model = {k: draw.normal(0, 0.3, s).astype(np.float32) for k, s in shapes.items()}
+    # Vectors start small: large random ones would let the network learn its sample by heart.
+    model = {k: draw.normal(0, SMALL if k in ("words", "grams") else 0.3, s).astype(np.float32) for k, s in shapes.items()}
     return model | {"bias": np.full(1, -3, np.float32), "input_bias": np.zeros(6 * HIDDEN, np.float32)}
 
 

@@ -173,10 +173,10 @@ def test_gradients_match_differences():
 
 
 def test_toxic_words_are_learned(spark, odd_docs):
-    texts = [prose(k, 60) for k in range(300)]
+    texts = [random.Random(k).choices(prose(0, 300), k=60) for k in range(300)]
     for k in range(0, 300, 3):
         texts[k][k % 60] = "grumblefink"  # stands for an insult
-    model = toxicity.train([" ".join(t) for t in texts[:240]], np.arange(240) % 3 == 0, steps=150)
+    model = toxicity.train([" ".join(t) for t in texts[:240]], np.arange(240) % 3 == 0)
     found = toxicity.score_toxicity(spark.createDataFrame([(" ".join(t),) for t in texts[240:]], "text string").coalesce(1), model)
     assert np.mean([r.predicted == (k % 3 == 0) for k, r in enumerate(found.collect())]) >= 0.95
     scored = toxicity.score_toxicity(odd_docs, model)
