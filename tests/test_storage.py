@@ -88,8 +88,10 @@ def test_csv_readers(spark, scratch_dir):
         read_csv_declared(spark, long_row.replace("long", "missing"), TITLE_PRINCIPALS).collect()
 
 
-def test_stored_film_tables_join_without_shuffle(spark, small_root):
+def test_bucketed_film_tables_join_without_shuffle(spark, small_root):
+    spark.conf.set("reelstats.film_buckets", "8")
     refresh.refresh_film_tables(spark, small_root, dumps=False)
+    spark.conf.unset("reelstats.film_buckets")
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
