@@ -95,13 +95,14 @@ def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", weight
     spark = docs.sparkSession
     key = F.coalesce(F.concat(F.lit("="), F.col(quoted(source)).cast("string")), F.lit(""))
     rows = without(docs, FIELDS)
-    order = F.xxhash64(*[F.col(quoted(c)) for c in rows.columns], F.lit(seed))
+    # 63 bits, so that the place before the first one is a long too.
+    order = F.shiftright(F.xxhash64(*[F.col(quoted(c)) for c in rows.columns], F.lit(seed)), 1)
     rows = rows.withColumns({
         "size": F.coalesce(F.regexp_count(F.col(quoted(text)), F.lit(WORDS)), F.lit(0)).cast("long"),
         "_source": key, "_order": order})
-    # What the plan needs of each row, stored once: later steps neither read nor count texts again.
-    weighed = checkpointed(rows.select("_source", "_order", "size"))
-    ranges = F.shiftright("_order", 48)  # 65,536 ranges of the order, however many rows
+    # What the plan needs of the rows, identical ones together, stored once: later steps neither read nor count texts again.
+    weighed = checkpointed(rows.groupBy("_source", "_order").agg(F.sum("size").alias("size")))
+    ranges = F.shiftright("_order", 47)  # 65,536 ranges of the order, however many rows
     sums = weighed.groupBy("_source", ranges.alias("_range")).agg(F.sum("size").alias("size"))
     totals = {r[0]: r[1] for r in sums.groupBy("_source").agg(F.sum("size")).collect()}
     targets = target_sizes({k[1:] if k else None: v for k, v in totals.items()}, weights, share, most)
@@ -126,7 +127,7 @@ def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", weight
     cuts = (weighed.withColumn("_range", ranges).join(small(edge), ["_source", "_range"])
             .withColumn("_upto", upto).groupBy("_source")
             .agg(F.coalesce(F.max(F.when(fits, F.col("_order"))),
-                            F.first(F.shiftleft(F.col("_range").cast("long"), 48)) - 1).alias("_cut"),
+                            F.first(F.shiftleft(F.col("_range").cast("long"), 47)) - 1).alias("_cut"),
                  (F.first("_rest") - F.coalesce(F.max(F.when(fits, F.col("_upto"))), F.first("_before"))).alias("_left")))
     cuts = checkpointed(cuts)
     # One document beyond the cut fills what is left, if one comes nearer to the target than none.

@@ -99,6 +99,13 @@ def test_mix_meets_its_targets(spark, odd_docs):
     assert len(odd) == 10 and odd[odd.text.isna()].taken.eq(0).all()
 
 
+def test_a_source_of_many_documents_is_taken_exactly_twice(spark):
+    many = spark.range(300_000).selectExpr("id doc_id", "'word' text", "'a' source")
+    large = spark.range(20).selectExpr("-1 - id doc_id", "repeat('word ', 60000) text", "'b' source")
+    taken = mixing.plan_mix(many.union(large)).filter("source = 'a'").groupBy("taken", "target").count().collect()
+    assert [tuple(r) for r in taken] == [(2, 600_000.0, 300_000)]
+
+
 def test_targets_stop_at_twice_the_source():
     targets = mixing.target_sizes({"a": 10, "b": 100, None: 100})
     assert targets["a"] == 20 and sum(targets.values()) == pytest.approx(315)
