@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.text import quoted, without
+from reelstats.llm.text import quoted, without, written
 
 # What ends a line.  The mark stands between lines while a text is cut;
 # texts that hold it already are cut by the pattern, which is slower.
@@ -25,6 +25,8 @@ LINE = r"[^\n]*?(?:[.!?,] |\n|\z)"
 # Independent cuttings: where one splits a passage badly, another finds its lines.
 CUTTINGS = 2
 LINES = 0xFFFFF
+# Orders all chunks: by 44 bits of the document's key, then by line.
+PLACE = f"(doc & ~{LINES}L) | least(start, {LINES})"
 FEWEST_WORDS = 25
 WORD = r"[^\\x20\\x09-\\x0D]+"
 
@@ -39,9 +41,7 @@ def lines_of(text: Column) -> Column:
 
 
 def chunks_of(docs: DataFrame) -> DataFrame:
-    """One row for each chunk of at least two lines of ``hashes``: ``hash``, ``doc``, ``start``, ``end`` and ``at``.
-
-    ``at`` orders all chunks: by 44 bits of the document's key, then by line.
+    """One row for each chunk of at least two lines of ``hashes``: ``hash``, ``doc``, ``start`` and ``end``.
 
     ``rolling`` hashes each line with the one before it.  A chunk ends at a
     line whose rolling hash has the cutting's bit clear.
@@ -55,7 +55,7 @@ def chunks_of(docs: DataFrame) -> DataFrame:
     return (docs.withColumn("rolling", F.expr("transform(hashes, (h, k) -> xxhash64(h, hashes[greatest(k - 1, 0)]))"))
             .withColumns(ends).select("doc", "hashes", spans.alias("spans"))
             .select("doc", F.explode(F.expr(chunk)).alias("c"))
-            .select("c.hash", "doc", "c.start", "c.end", F.expr(f"(doc & ~{LINES}L) | least(c.start, {LINES})").alias("at")))
+            .select("c.hash", "doc", "c.start", "c.end"))
 
 
 # The text of the lines from one place to another, without the separators at line ends.
@@ -87,10 +87,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     column = F.col(quoted(text))
     packed = kept.select(
         F.xxhash64(quoted(doc_id), column).alias("doc"), column.alias("text"),
-        F.struct(*[F.col(quoted(c)) for c in kept.columns]).alias("row"))
+        F.struct(F.lit(True), *[F.col(quoted(c)) for c in kept.columns if c != text]).alias("row"))
     texts = packed.select("doc", "text")
     hashes = F.transform(lines_of(F.col("text")), lambda line: F.xxhash64(F.rtrim(line)))
-    chunks = chunks_of(texts.select("doc", hashes.alias("hashes")))
+    # Stored, as they are read twice: to find what repeats, and where.
+    chunks = written(chunks_of(texts.select("doc", hashes.alias("hashes")))).withColumn("at", F.expr(PLACE))
 
     repeated = (chunks.groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("last"),
                                            F.min(F.col("end") - F.col("start")).alias("n"))
@@ -99,8 +100,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 .agg(F.collect_list(F.expr(f"""named_struct('hash', hash, 'start', cast(first & {LINES} as int),
                     'end', cast(first & {LINES} as int) + n)""")).alias("own"))
                 .join(texts.withColumn("top", F.shiftright("doc", 20)), "top")
-                .select("own", lines_of(F.col("text")).alias("lines")).select("lines", F.explode("own").alias("own"))
-                .groupBy("own.hash").agg(F.first(F.expr(PASSAGE.format("own"))).alias("passage")))
+                .select("own", lines_of(F.col("text")).alias("lines"))
+                .select(F.explode(F.expr(f"transform(own, c -> named_struct('hash', c.hash, 'passage', {PASSAGE.format('c')}))")).alias("own"))
+                .groupBy("own.hash").agg(F.first("own.passage").alias("passage")))
     others = (chunks.join(repeated, "hash").filter("at != first").join(passages, "hash")
               .groupBy("doc").agg(F.collect_list(F.struct("start", "end", "passage")).alias("repeats")))
 
