@@ -25,8 +25,8 @@ LINE = r"[^\n]*?(?:[.!?,] |\n|\z)"
 # Independent cuttings: where one splits a passage badly, another finds its lines.
 CUTTINGS = 2
 LINES = 0xFFFFF
-# Orders all chunks: by 44 bits of the document's key, then by line.
-PLACE = f"(doc & ~{LINES}L) | least(start, {LINES})"
+# Orders all chunks: by the document's key of 44 bits, then by line.
+PLACE = f"(shiftleft(doc, 20) | least(start, {LINES}))"
 FEWEST_WORDS = 25
 WORD = r"[^\\x20\\x09-\\x0D]+"
 
@@ -85,36 +85,38 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     kept = without(docs, ["removed_lines"])
     column = F.col(quoted(text))
-    packed = kept.select(
-        F.xxhash64(quoted(doc_id), column).alias("doc"), column.alias("text"),
-        F.struct(F.lit(True), *[F.col(quoted(c)) for c in kept.columns if c != text]).alias("row"))
-    texts = packed.select("doc", "text")
+    others = {c: f"_{k}" for k, c in enumerate(kept.columns) if c != text}
+    packed = kept.select(F.shiftright(F.xxhash64(quoted(doc_id), column), 20).alias("doc"), column.alias("text"),
+                         *[F.col(quoted(c)).alias(name) for c, name in others.items()])
     hashes = F.transform(lines_of(F.col("text")), lambda line: F.xxhash64(F.rtrim(line)))
-    # Stored, as they are read twice: to find what repeats, and where.
-    chunks = written(chunks_of(texts.select("doc", hashes.alias("hashes")))).withColumn("at", F.expr(PLACE))
-
-    repeated = (chunks.groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("last"),
-                                           F.min(F.col("end") - F.col("start")).alias("n"))
-                .filter("first != last").select("hash", "first", "n"))
-    passages = (repeated.groupBy(F.shiftright("first", 20).alias("top"))
+    # Stored, as both are read twice: to find what repeats, and where.
+    chunks = written(chunks_of(packed.select("doc", hashes.alias("hashes"))))
+    repeated = written(chunks.groupBy("hash").agg(
+        F.min(F.expr(PLACE)).alias("first"), F.max(F.expr(PLACE)).alias("last"),
+        F.min(F.col("end") - F.col("start")).alias("n")).filter("first != last").select("hash", "first", "n"))
+
+    # Both joins below need all columns of the documents, so Spark shuffles the texts only once.
+    # Of documents that share a key, always the same one gives the passage.
+    passage = f"transform(own, c -> named_struct('hash', c.hash, 'passage', {PASSAGE.format('c')}))"
+    passages = (repeated.groupBy(F.shiftright("first", 20).alias("doc"))
                 .agg(F.collect_list(F.expr(f"""named_struct('hash', hash, 'start', cast(first & {LINES} as int),
                     'end', cast(first & {LINES} as int) + n)""")).alias("own"))
-                .join(texts.withColumn("top", F.shiftright("doc", 20)), "top")
-                .select("own", lines_of(F.col("text")).alias("lines"))
-                .select(F.explode(F.expr(f"transform(own, c -> named_struct('hash', c.hash, 'passage', {PASSAGE.format('c')}))")).alias("own"))
-                .groupBy("own.hash").agg(F.first("own.passage").alias("passage")))
-    others = (chunks.join(repeated, "hash").filter("at != first").join(passages, "hash")
-              .groupBy("doc").agg(F.collect_list(F.struct("start", "end", "passage")).alias("repeats")))
+                .join(packed, "doc")
+                .select("own", lines_of(F.col("text")).alias("lines"), F.xxhash64(*others.values()).alias("turn"))
+                .select("turn", F.explode(F.expr(passage)).alias("own"))
+                .groupBy("own.hash").agg(F.min_by("own.passage", "turn").alias("passage")))
+    repeats = (chunks.join(repeated, "hash").filter(f"{PLACE} != first").join(passages, "hash")
+               .groupBy("doc").agg(F.collect_list(F.struct("start", "end", "passage")).alias("repeats")))
 
     words = F.expr(f"""filter({MERGED}, c -> regexp_count(
         array_join(slice(lines, c.start + 1, c.end - c.start), ''), '{WORD}') >= {fewest_words})""")
-    cut = (packed.join(others, "doc", "left")
+    cut = (packed.join(repeats, "doc", "left")
            .withColumn("lines", F.when(F.col("repeats").isNotNull(), lines_of(F.col("text"))))
            .withColumn("same", F.expr(f"filter(repeats, c -> c.passage = {PASSAGE.format('c')})"))
            .withColumn("runs", words)
            .withColumn("left", F.when(F.size("runs") > 0, F.expr(REST)).otherwise(F.col("text"))))
     removed = F.coalesce(F.aggregate("runs", F.lit(0), lambda n, c: n + c["end"] - c["start"]), F.lit(0))
     # Exploding one struct keeps later filters on these columns from working the text out again.
-    cut = cut.select("row", F.explode(F.array(F.struct(F.col("left").alias("text"), removed.alias("removed")))).alias("cut"))
-    return cut.select(*[F.col("cut.text").alias(c) if c == text else F.col("row")[c].alias(c) for c in kept.columns],
+    cut = cut.select(*others.values(), F.explode(F.array(F.struct(F.col("left").alias("text"), removed.alias("removed")))).alias("cut"))
+    return cut.select(*[F.col("cut.text").alias(c) if c == text else F.col(others[c]).alias(c) for c in kept.columns],
                       F.col("cut.removed").alias("removed_lines"))
