@@ -2,10 +2,11 @@
 
 A document is cut into lines, and these after sentences and clauses, as a
 paragraph is often one long line.
-A hash that rolls over the hashes of neighbouring lines decides after which
-lines a chunk ends, so the same passage is cut alike wherever it stands and
-whatever surrounds it.  Chunks that occur in several places are compared byte
-for byte with their first occurrence and removed everywhere else.
+From every line the shortest chunk with enough words is taken in both
+directions.  So the chunks of a passage are the same wherever it stands and
+whatever surrounds it, and together they cover all its lines.  Chunks that
+occur in several places are compared by SHA-256 with their first occurrence
+and removed everywhere else.
 
 Everything is DataFrame expressions; no Python runs on the executors.
 """
@@ -22,8 +23,6 @@ from reelstats.llm.text import quoted, without, written
 MARK = "\x01"
 ENDS = (". ", "! ", "? ", ", ", "\n")
 LINE = r"[^\n]*?(?:[.!?,] |\n|\z)"
-# Independent cuttings: where one splits a passage badly, another finds its lines.
-CUTTINGS = 2
 LINES = 0xFFFFF
 # Orders all chunks: by the document's key of 44 bits, then by line.
 PLACE = f"(shiftleft(doc, 20) | least(start, {LINES}))"
@@ -40,26 +39,34 @@ def lines_of(text: Column) -> Column:
             .otherwise(F.split(marked, MARK)))
 
 
-def chunks_of(docs: DataFrame) -> DataFrame:
-    """One row for each chunk of at least two lines of ``hashes``: ``hash``, ``doc``, ``start`` and ``end``.
+# Running totals of an array: each pass adds the total that ends where the one so far begins.
+TOTALS = """aggregate(sequence(0, length(bin(size({0})))), {0}, (sums, k) -> transform(sums,
+    (s, i) -> s + if(i >= shiftleft(1, k), sums[i - shiftleft(1, k)], 0)))"""
 
-    ``rolling`` hashes each line with the one before it.  A chunk ends at a
-    line whose rolling hash has the cutting's bit clear.
+
+def chunks_of(docs: DataFrame, fewest_words: int) -> DataFrame:
+    """One row for each chunk of ``hashes``: ``hash``, ``doc``, ``start`` and ``end``.
+
+    A chunk is the shortest run of lines from its first line on, or up to its
+    last one, whose ``sizes`` add up to ``fewest_words``.  Each size is at least 1.
     """
-    ends = {f"b{c}": F.expr(f"filter(sequence(1, size(rolling)), i -> i = size(rolling) or getbit(rolling[i - 1], {c}) = 0)")
-            for c in range(CUTTINGS)}
-    spans = F.flatten(F.array(*[F.expr(f"""filter(transform({b}, (e, k) -> named_struct(
-        'start', if(k = 0, 0, {b}[k - 1]), 'end', e)), c -> c.end - c.start > 1)""") for b in ends]))
+    w = max(fewest_words, 1)
+    onward = f"""transform(sequence(0, size(hashes)), i -> named_struct('start', i, 'end',
+        i + 1 + size(filter(slice(upto, i + 2, {w - 1}), n -> n - upto[i] < {w}))))"""
+    # Those that are also the shortest from their first line on are there already.
+    backward = f"""filter(transform(sequence(0, size(hashes)), i -> named_struct('start',
+        i - 1 - size(filter(slice(upto, greatest(i - {w - 2}, 1), least(i, {w - 1})), n -> upto[i] - n < {w})), 'end', i)),
+        c -> c.start >= 0 and upto[greatest(c.end - 1, 0)] - upto[greatest(c.start, 0)] >= {w})"""
     chunk = """transform(spans, c -> named_struct('start', c.start, 'end', c.end,
         'hash', xxhash64(slice(hashes, c.start + 1, c.end - c.start))))"""
-    return (docs.withColumn("rolling", F.expr("transform(hashes, (h, k) -> xxhash64(h, hashes[greatest(k - 1, 0)]))"))
-            .withColumns(ends).select("doc", "hashes", spans.alias("spans"))
+    return (docs.withColumn("upto", F.expr(f"concat(array(0), {TOTALS.format('sizes')})"))
+            .select("doc", "hashes", F.expr(f"concat(filter({onward}, c -> c.end <= size(hashes)), {backward})").alias("spans"))
             .select("doc", F.explode(F.expr(chunk)).alias("c"))
             .select("c.hash", "doc", "c.start", "c.end"))
 
 
-# The text of the lines from one place to another, without the separators at line ends.
-PASSAGE = "array_join(transform(slice(lines, {0}.start + 1, {0}.end - {0}.start), line -> rtrim(line)), '\\n')"
+# The digest of the lines from one place to another, without the separators at line ends.
+PASSAGE = "unhex(sha2(array_join(transform(slice(lines, {0}.start + 1, {0}.end - {0}.start), line -> rtrim(line)), '\\n'), 256))"
 # Overlapping or touching runs of lines as one.
 MERGED = """aggregate(array_sort(transform(same, c -> named_struct('start', c.start, 'end', c.end))),
     cast(array() as array<struct<start: int, end: int>>),
@@ -88,9 +95,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     others = {c: f"_{k}" for k, c in enumerate(kept.columns) if c != text}
     packed = kept.select(F.shiftright(F.xxhash64(quoted(doc_id), column), 20).alias("doc"), column.alias("text"),
                          *[F.col(quoted(c)).alias(name) for c, name in others.items()])
-    hashes = F.transform(lines_of(F.col("text")), lambda line: F.xxhash64(F.rtrim(line)))
+    hashes = F.transform("lines", lambda line: F.xxhash64(F.rtrim(line)))
+    sizes = F.expr(f"transform(lines, line -> greatest(regexp_count(line, '{WORD}'), 1))")
     # Stored, as both are read twice: to find what repeats, and where.
-    chunks = written(chunks_of(packed.select("doc", hashes.alias("hashes"))))
+    chunks = written(chunks_of(packed.select("doc", lines_of(F.col("text")).alias("lines"))
+                               .select("doc", hashes.alias("hashes"), sizes.alias("sizes")), fewest_words))
     repeated = written(chunks.groupBy("hash").agg(
         F.min(F.expr(PLACE)).alias("first"), F.max(F.expr(PLACE)).alias("last"),
         F.min(F.col("end") - F.col("start")).alias("n")).filter("first != last").select("hash", "first", "n"))
@@ -105,7 +114,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 .select("own", lines_of(F.col("text")).alias("lines"), F.xxhash64(*others.values()).alias("turn"))
                 .select("turn", F.explode(F.expr(passage)).alias("own"))
                 .groupBy("own.hash").agg(F.min_by("own.passage", "turn").alias("passage")))
-    repeats = (chunks.join(repeated, "hash").filter(f"{PLACE} != first").join(passages, "hash")
+    # A chunk that overlaps its own first occurrence stays, or too little of that would be left.
+    repeats = (chunks.join(repeated, "hash")
+               .filter(f"doc != shiftright(first, 20) or start >= (first & {LINES}) + n").join(passages, "hash")
                .groupBy("doc").agg(F.collect_list(F.struct("start", "end", "passage")).alias("repeats")))
 
     words = F.expr(f"""filter({MERGED}, c -> regexp_count(

@@ -151,6 +151,26 @@ def test_repeated_passages_stay_once(spark, odd_docs):
     assert odd.count() == 10 and odd.filter("text is null").count() == 1
 
 
+def test_any_repeated_run_of_enough_words_is_cut_out(spark):
+    draw, rows, passages = random.Random(5), [], []
+    for k in range(60):
+        words = prose(1000 + k, draw.randint(25, 70))
+        # Every third passage is one line without punctuation, the others have lines of any length.
+        passages.append(" ".join(w + "," * (k % 3 > 0 and draw.random() < 0.3) for w in words) + ". ")
+        rows += [(2 * k + side, " ".join(prose(5000 + 2 * k + side, 40)) + ". " + passages[k] + " ".join(prose(9000 + 2 * k + side, 40)))
+                 for side in (0, 1)]
+    found = {r.doc_id: r.text for r in line_chunks.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, passage in enumerate(passages):
+        pair = [(found[2 * k + side], dict(rows)[2 * k + side]) for side in (0, 1)]
+        assert sorted(new == old.replace(passage, "") for new, old in pair) == [False, True]
+        assert sorted(new == old for new, old in pair) == [False, True]
+
+
+def test_a_text_of_one_repeated_line_keeps_a_whole_passage(spark):
+    docs = spark.createDataFrame([(1, "la la la\n" * 100)], "doc_id long, text string")
+    assert line_chunks.remove_repeats(docs).first().text == "la la la\n" * 9
+
+
 def test_junk_is_told_from_prose_without_labels(spark, odd_docs):
     fine = [" ".join(prose(k, 60)).capitalize() + "." for k in range(120)]
     junk = ["!! ".join(prose(k, 40)).upper() for k in range(15)] + ["na na na na " * 15 for _ in range(5)]
