@@ -204,13 +204,16 @@ class Model:
     def weights(self, words: list[str], counts: np.ndarray) -> np.ndarray:
         """For each word, the base's log10 probability and the log probability in each group."""
         n, kinds = np.maximum(self.totals, 1), self.kinds
-        lattice = np.exp(np.maximum(self.pieces.log_chance(words), -600))
-        rest = np.where(kinds > 0, DISCOUNT * kinds / n, 1)
-        common = np.maximum(counts[:, 0] - DISCOUNT, 0) / n[0] + rest[0] * lattice[:, 0]
-        chance = np.maximum(counts - DISCOUNT, 0) / n + rest * (OWN * lattice + (1 - OWN) * common[:, None])
+        # In log space throughout, as the chance of a long word is too small for a float.
+        lattice = self.pieces.log_chance(words)
+        rest = np.log(np.where(kinds > 0, DISCOUNT * kinds / n, 1))
+        with np.errstate(divide="ignore"):
+            held = np.log(np.maximum(counts - DISCOUNT, 0) / n)
+        common = np.logaddexp(held[:, 0], rest[0] + lattice[:, 0])
+        chance = np.logaddexp(held, rest + np.logaddexp(np.log(OWN) + lattice, np.log(1 - OWN) + common[:, None]))
         chance[:, 0] = common
         base = np.log10((counts[:, 0] + 0.5) / (self.totals[0] + 0.5 * (kinds[0] + 1)))
-        return np.column_stack((base, np.log(np.maximum(chance, 1e-300))))
+        return np.column_stack((base, chance))
 
 
 def learn(docs: DataFrame, vocabulary_path: str, text: str = "text", group: str = "lang", rounds: int = 1,

@@ -223,6 +223,22 @@ def test_lattice_sums_over_all_segmentations():
         assert model.log_chance([word])[0, 0] == pytest.approx(np.log(total * 0.15), rel=1e-5)
 
 
+def test_long_words_cost_what_their_characters_cost():
+    pieces, weights = ["▁", "a", "b", "ab"], np.log([0.2, 0.3, 0.2, 0.15, 1e-4, 0.15])
+    model = lattice_lm.Model(lattice_lm.Pieces(pieces, weights, 2), np.array([100.0, 40.0]), np.array([20.0, 10.0]), np.ones(2) / 2)
+    word = "ab" * 5000
+    # The sum over all segmentations, scaled at each place: the last two sums and the log of what was taken out.
+    before, now, taken = 0.0, 0.2, 0.0
+    for k, letter in enumerate(word):
+        before, now = now, now * (0.3 if letter == "a" else 0.2) + (before * 0.15 if letter == "b" else 0)
+        before, now, taken = before / now, 1.0, taken + np.log(now)
+    lattice = taken + np.log(0.15)
+    rest = lattice_lm.DISCOUNT * np.array([20 / 100, 10 / 40])
+    own = lattice_lm.OWN
+    found = model.weights([word], np.zeros((1, 2)))[0, 1:]
+    assert found == pytest.approx([lattice + np.log(rest[0]), lattice + np.log(rest[1] * (own + (1 - own) * rest[0]))], rel=1e-5)
+
+
 def test_language_model_scores_every_document(spark, odd_docs):
     found = lattice_lm.learn_and_score(spark, odd_docs.selectExpr("doc_id", "text", "lang", "doc_id = 6 as held"), "held")
     rows = found.collect()
