@@ -15,10 +15,12 @@ of a document are joined with the counts of the whole corpus.
 from __future__ import annotations
 
 import copy
+import itertools
 import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +37,33 @@ CODE_POINTS = 0x110000
 # Words in the table that all tasks get, and groups with word weights of their own; the rest share the common weights.
 COMMON, GROUPS = 1 << 17, 12
 DISCOUNT = 0.75
+# Hashes of pieces are looked up by their first 20 bits before they are searched for.
+FIRST_BITS = np.uint64(44)
 # How much a group trusts its own lattice for words it doesn't hold; the rest goes to the words of the whole corpus.
 OWN = 0.8
 
 
+@dataclass
+class Edges:
+    """The lattices of some words: one edge for each piece in a word, by its end and then by word."""
+
+    word: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+    piece: np.ndarray
+    length: np.ndarray  # of each word, with its start
+
+    def by_end(self) -> Iterator[tuple[int, slice]]:
+        """Each place, and the edges that end there."""
+        cuts = np.searchsorted(self.end, np.arange(1, self.length.max() + 2))
+        return ((k, slice(low, high)) for k, (low, high) in enumerate(itertools.pairwise(cuts), 1))
+
+    def of(self, chosen: np.ndarray) -> Edges:
+        """Those of the ``chosen`` words alone."""
+        own = chosen[self.word]
+        return Edges((np.cumsum(chosen) - 1)[self.word[own]], self.begin[own], self.end[own], self.piece[own], self.length[chosen])
+
+
 class Pieces:
     """Subword pieces and their log weights in each group, one row for each.
 
@@ -49,6 +74,8 @@ class Pieces:
         self.longest = max(map(len, pieces), default=1)
         hashed = np.array([self.hashes(np.frombuffer(p.encode("utf-32-le"), np.uint32), len(p))[-1][0] for p in pieces], np.uint64)
         self.known, first = np.unique(hashed, return_index=True)
+        self.seen = np.zeros(1 << 20, bool)
+        self.seen[self.known >> FIRST_BITS] = True
         self.weights = np.tile(np.concatenate((weights[first], weights[-2:])).astype(np.float32), (groups, 1))
 
     def adapted(self, used: np.ndarray) -> Pieces:
@@ -67,22 +94,27 @@ class Pieces:
             out.append(now)
         return out
 
-    def lattice(self, words: list[str]) -> np.ndarray:
-        """The piece that ends at each place of each word, by length; -1 for none.  Shape: word, end, length."""
+    def lattice(self, words: list[str]) -> Edges:
+        """All pieces in each word, and unknown characters."""
         length = np.array([len(w) + 1 for w in words])
         codes = np.frombuffer("".join(WORD_START + w for w in words).encode("utf-32-le", "surrogatepass"), np.uint32)
         begins = np.cumsum(length) - length
         word, place = np.repeat(np.arange(len(words)), length), np.arange(len(codes)) - np.repeat(begins, length)
-        out = np.full((len(words), length.max() + 1, self.longest), -1, np.int32)
+        parts = []
         for n, hashed in enumerate(self.hashes(codes, self.longest), 1):
-            inside = np.flatnonzero(place + n <= length[word])
+            # Most strings are no piece, which their first bits tell already.
+            inside = np.flatnonzero((place + n <= length[word]) & (self.seen[hashed >> FIRST_BITS] | (n == 1)))
             at = np.minimum(np.searchsorted(self.known, hashed[inside]), len(self.known) - 1)
             found = self.known[at] == hashed[inside]
-            at = np.where(found, at, len(self.known) if n == 1 else -1)
-            out[word[inside], place[inside] + n, n - 1] = at
-        return out
-
-    def batches(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            if n == 1:
+                at, found = np.where(found, at, len(self.known)), np.full(len(at), True)
+            inside = inside[found]
+            parts.append((word[inside], place[inside], place[inside] + n, at[found]))
+        word, begin, end, piece = map(np.concatenate, zip(*parts))
+        order = np.argsort(end * len(words) + word, kind="stable")
+        return Edges(word[order], begin[order], end[order], piece[order], length)
+
+    def batches(self, words: list[str]) -> Iterator[tuple[np.ndarray, Edges]]:
         """Words of like length together, with their lattices."""
         order = np.argsort([len(w) for w in words], kind="stable")
         low = 0
@@ -94,28 +126,31 @@ class Pieces:
             yield order[low:high], self.lattice([words[k] for k in order[low:high]])
             low = high
 
-    def forward(self, lattice: np.ndarray, group: int) -> tuple[np.ndarray, np.ndarray]:
-        """The log weight of each edge, and of all ways to each place."""
-        edge = np.where(lattice >= 0, self.weights[group][lattice], -np.inf)
-        edge = np.where(lattice == len(self.known), edge - np.float32(np.log(CODE_POINTS)), edge)
-        sums = np.full(lattice.shape[:2], -np.inf)
-        sums[:, 0] = 0
-        for end in range(1, lattice.shape[1]):
-            n = min(end, self.longest)
-            ways = sums[:, end - n:end][:, ::-1] + edge[:, end, :n]
-            top = ways.max(1)
+    def forward(self, lattice: Edges, groups: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The log weight of each piece, and of all ways to each place of each word, in each of ``groups``."""
+        weights = self.weights[groups].T.copy()
+        weights[len(self.known)] -= np.float32(np.log(CODE_POINTS))
+        sums = np.full((lattice.length.max() + 1, len(lattice.length), weights.shape[1]), -np.inf)
+        sums[0] = 0
+        for end, own in lattice.by_end():
+            word = lattice.word[own]
+            ways = sums[lattice.begin[own], word] + weights[lattice.piece[own]]
+            new = np.ones(len(word), bool)
+            np.not_equal(word[1:], word[:-1], out=new[1:])
+            first = np.flatnonzero(new)
+            top = np.maximum.reduceat(ways, first)
             top[np.isinf(top)] = 0
+            ways -= top[np.cumsum(new) - 1]
             with np.errstate(divide="ignore"):
-                sums[:, end] = np.log(np.exp(ways - top[:, None]).sum(1)) + top
-        return edge, sums
+                sums[end, word[first]] = np.log(np.add.reduceat(np.exp(ways), first)) + top
+        return weights, sums
 
     def log_chance(self, words: list[str]) -> np.ndarray:
         """The log probability of each word in each group, over all its segmentations."""
         out = np.zeros((len(words), len(self.weights)))
         for rows, lattice in self.batches(words):
-            length = np.array([len(words[k]) + 1 for k in rows])
-            for group, weights in enumerate(self.weights):
-                out[rows, group] = self.forward(lattice, group)[1][np.arange(len(rows)), length] + weights[-1]
+            sums = self.forward(lattice, slice(None))[1]
+            out[rows] = sums[lattice.length, np.arange(len(rows))] + self.weights[:, -1]
         return out
 
     def expected(self, words: list[str], held: np.ndarray) -> np.ndarray:
@@ -123,38 +158,36 @@ class Pieces:
         out = np.zeros(self.weights.shape)
         for rows, lattice in self.batches(words):
             for group in range(len(out)):
-                own = np.flatnonzero(held[rows, group])
-                if len(own):
-                    length = np.array([len(words[k]) + 1 for k in rows[own]])
-                    out[group] += self.used(lattice[own], length, group)
-                    out[group, -1] += len(own)
+                own = held[rows, group]
+                if own.any():
+                    out[group] += self.used(lattice.of(own), group)
+                    out[group, -1] += own.sum()
         return out
 
-    def used(self, lattice: np.ndarray, length: np.ndarray, group: int) -> np.ndarray:
-        edge, sums = self.forward(lattice, group)
-        own = np.arange(len(length))
-        onward, out = np.full(sums.shape, -np.inf), np.zeros(self.weights.shape[1])
-        onward[own, length] = -sums[own, length]
-        for end in range(lattice.shape[1] - 1, 0, -1):
-            n = min(end, self.longest)
-            through = edge[:, end, :n] + onward[:, end, None]
-            share = np.exp(through + sums[:, end - n:end][:, ::-1])
-            chosen = share > 0
-            out += np.bincount(lattice[:, end, :n][chosen], share[chosen], len(out))
-            onward[:, end - n:end] = np.logaddexp(onward[:, end - n:end], through[:, ::-1])
-        return out
+    def used(self, lattice: Edges, group: int) -> np.ndarray:
+        weights, sums = (a[..., 0] for a in self.forward(lattice, slice(group, group + 1)))
+        own = np.arange(len(lattice.length))
+        onward, share = np.full(sums.shape, -np.inf), np.zeros(len(lattice.word))
+        onward[lattice.length, own] = -sums[lattice.length, own]
+        for end, edges in reversed(list(lattice.by_end())):
+            word, begin = lattice.word[edges], lattice.begin[edges]
+            through = weights[lattice.piece[edges]] + onward[end, word]
+            share[edges] = np.exp(through + sums[begin, word])
+            # No two edges of a word share both ends.
+            onward[begin, word] = np.logaddexp(onward[begin, word], through)
+        return np.bincount(lattice.piece, share, self.weights.shape[1])
 
 
-def vocabulary(path: str, longest: int) -> tuple[list[str], np.ndarray]:
-    """The pieces of a SentencePiece model of up to ``longest`` characters, and log weights from its scores.
+def vocabulary(path: str) -> tuple[list[str], np.ndarray]:
+    """The pieces of a SentencePiece model, and log weights from its scores.
 
     Scores that are ranks (0, -1, -2, ...) become the weights that Zipf's law gives those ranks.
     """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    ids = [k for k in range(model.get_piece_size()) if len(model.id_to_piece(k)) <= longest
-           and not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k))]
+    ids = [k for k in range(model.get_piece_size())
+           if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k))]
     score = np.array([model.get_score(k) for k in ids])
     if (score == np.round(score)).all():
         score = -np.log(2.7 + score.max() - score)
@@ -216,8 +249,8 @@ class Model:
         return np.column_stack((base, chance))
 
 
-def learn(docs: DataFrame, vocabulary_path: str, text: str = "text", group: str = "lang", rounds: int = 1,
-          longest: int = 6) -> tuple[Model, DataFrame]:
+def learn(docs: DataFrame, vocabulary_path: str, text: str = "text", group: str = "lang",
+          rounds: int = 1) -> tuple[Model, DataFrame]:
     """The model, and the counts of all words of ``docs``."""
     names = [r[0] for r in docs.select(F.col(quoted(group)).cast("string").alias("g")).dropna().groupBy("g").count()
              .orderBy(F.desc("count"), "g").limit(GROUPS).collect()]
@@ -228,7 +261,7 @@ def learn(docs: DataFrame, vocabulary_path: str, text: str = "text", group: str
     ends = counts.filter(F.col("word") == END).first()
     shares = np.array(ends["n"] if ends else [1] * len(k), float) + 0.5
     shares[0] = 0.01 * shares[0] + max(0.0, 2 * shares[0] - shares.sum())
-    pieces, weights = vocabulary(vocabulary_path, longest)
+    pieces, weights = vocabulary(vocabulary_path)
     model = Pieces(pieces, weights, len(k))
     for _ in range(rounds):
         sent = model

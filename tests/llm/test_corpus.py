@@ -239,6 +239,15 @@ def test_long_words_cost_what_their_characters_cost():
     assert found == pytest.approx([lattice + np.log(rest[0]), lattice + np.log(rest[1] * (own + (1 - own) * rest[0]))], rel=1e-5)
 
 
+def test_all_pieces_of_the_vocabulary_count():
+    pieces, weights = lattice_lm.vocabulary(lattice_lm.default_vocabulary())
+    model = lattice_lm.Pieces(pieces, weights, 1)
+    for word in ("government", "international"):
+        assert model.log_chance([word])[0, 0] >= weights[pieces.index("▁" + word)] + weights[-1] - 1e-4
+    used = model.expected(["government", "of", "governments"], np.array([[True], [False], [True]]))[0]
+    assert used[-1] == 2 and used[:-1].sum() < 4
+
+
 def test_language_model_scores_every_document(spark, odd_docs):
     found = lattice_lm.learn_and_score(spark, odd_docs.selectExpr("doc_id", "text", "lang", "doc_id = 6 as held"), "held")
     rows = found.collect()
