@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from reelstats.llm.text import LETTER_BASE, append_columns, hashed_words, mixed, word_letters
 
-WINDOW, STRIDE = 32, 24
+# Windows start so often that any passage of half a window lies whole in one.
+WINDOW, STRIDE = 32, 16
 BINS, WIDTH, HIDDEN = 1 << 13, 8, 8
 GRAMS = (3, 5)
 SMALL = 0.02

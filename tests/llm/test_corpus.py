@@ -199,6 +199,14 @@ def test_gradients_match_differences():
         assert slopes[name][place] == pytest.approx((ends[1] - ends[0]) / 2e-2, rel=0.05, abs=2e-3), name
 
 
+def test_a_passage_of_half_a_window_is_read_whole_at_any_place():
+    for place in range(200):
+        text = ["clean"] * place + [f"toxic{k}" for k in range(16)] + ["clean"] * (200 - place)
+        words = toxicity.Words(pa.array([" ".join(text)]))
+        passage = set(words.word[place:place + 16])
+        assert any(passage <= set(window) for window in words.windows)
+
+
 def test_toxic_words_are_learned(spark, odd_docs):
     texts = [random.Random(k).choices(prose(0, 300), k=60) for k in range(300)]
     for k in range(0, 300, 3):
