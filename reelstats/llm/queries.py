@@ -7,10 +7,12 @@ counts, scores and decisions.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import (chat, decontamination, language_id, lattice_lm, line_chunks, mixing, near_duplicates, toxicity,
+from reelstats.llm import (byte_bpe, centroids, chat, decontamination, language_id, lattice_lm, line_chunks, mixing, near_duplicates, toxicity,
                            vector_search, weak_quality)
 from reelstats.llm.text import held_out, table
 
@@ -80,3 +82,18 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
 def repair_conversations(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation with its roles repaired, rendered for training."""
     return chat.repair(table(spark, root, "conversations"))
+
+
+def cluster_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every 64-dimensional vector, with the spread of the clusters and a digest of each centroid."""
+    found = centroids.cluster(table(spark, root, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def encode_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Length and digest of every document's token ids, and of the bytes decoded from them."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode(table(spark, root, "documents").select("doc_id", "text"), ranks).drop("text")
+    return byte_bpe.decode(encoded, ranks).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
