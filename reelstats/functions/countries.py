@@ -15,6 +15,19 @@ from pyspark.sql import functions as F
 # Film spelling -> indicator spelling.
 COUNTRY_ALIASES = {"USA": "United States", "UK": "United Kingdom"}
 
+# Film spelling -> spelling of the indicator tables, for every country that differs and has indicators.
+INDICATOR_SPELLINGS = {
+    "USA": "United States",
+    "UK": "United Kingdom",
+    "South Korea": "Korea, Rep.",
+    "Russia": "Russian Federation",
+    "Turkey": "Turkiye",
+    "Hong Kong": "Hong Kong SAR, China",
+    "Iran": "Iran, Islamic Rep.",
+    "Egypt": "Egypt, Arab Rep.",
+    "Czech Republic": "Czechia",
+}
+
 LIST_SEPARATOR = ", "
 
 
@@ -68,3 +81,13 @@ def raw_primary_is(value: Column, target: str, aliases: dict[str, str] = COUNTRY
         return F.lit(False)
     tests = [(value == s) | value.startswith(s + sep) for s in spellings]
     return reduce(lambda a, b: a | b, tests)
+
+
+def country_keys(value: Column, spellings: dict[str, str] = INDICATOR_SPELLINGS) -> Column:
+    """All countries of a comma-joined list, renamed and in lower case, without outer spaces or repeats.
+
+    Spellings match in any case; spaces after the commas may be missing.
+    """
+    lower = {src.lower(): dst.lower() for src, dst in spellings.items()}
+    parts = F.transform(F.split(value, ","), lambda part: _alias(F.lower(F.trim(part)), lower))
+    return F.array_distinct(F.filter(parts, lambda part: part != ""))

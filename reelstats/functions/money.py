@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 # A currency token without spaces, one space, and a whole amount of digits.
 STRICT_MONEY = r"^[^ ]+ [0-9]+\z"
-DIGITS = r"^[0-9]+\z"
+# The same, with anything after another space.
+LEADING_MONEY = r"(?s)^[^ ]+ [0-9]+( .*)?\z"
 
 
 def _fail(column_name: str, value: Column, on_error: str = "fail") -> Column:
@@ -53,11 +54,16 @@ def leading_currency(value: Column) -> Column:
 def leading_amount(value: Column, column_name: str, on_error: str = "fail") -> Column:
     """Second space-separated token as an integer; further tokens are ignored.
 
-    A missing or non-digit second token fails.
+    An empty currency, or a missing or non-digit second token, fails.
     """
-    token = F.get(_parts(value), 1)
     return (
         F.when(value.isNull(), F.lit(None).cast("long"))
-        .when(token.rlike(DIGITS), token.cast("long"))
+        .when(value.rlike(LEADING_MONEY), F.get(_parts(value), 1).cast("long"))
         .otherwise(_fail(column_name, value, on_error).cast("long"))
     )
+
+
+def malformed(value: Column, pattern: str = STRICT_MONEY) -> Column:
+    """Whether non-null money text would fail the conversion, also because its amount exceeds 64 bits."""
+    amount = F.when(value.rlike(pattern), F.get(_parts(value), 1).try_cast("long"))
+    return value.isNotNull() & amount.isNull()

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from reelstats.functions.countries import raw_primary_is
 from reelstats.plans import analytics as A
 from reelstats.plans import audit_suite as S
-from reelstats.plans import clean, cross, explore, joins, profit, refresh
+from reelstats.plans import (clean, credited_names, cross, explore, joins, key_discovery, profiles, profit, refresh,
+                             rehearsal)
 from reelstats.plans.layers import Layers
 from reelstats.sources import catalog
 from reelstats.sources.raw import RawTables
@@ -129,6 +130,32 @@ def clean_preview(spark: SparkSession, root: str) -> DataFrame:
     return _store(spark, clean.clean_preview(_layers(spark, root).movies_clean), "movies_geo_preview")
 
 
+def cleaning_dry_run(spark: SparkSession, root: str) -> DataFrame:
+    return rehearsal.cleaning_dry_run(_layers(spark, root))
+
+
+# Complete records
+
+def film_profiles(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return profiles.film_profiles(raw.movies, raw.ratings, raw.title_principals, raw.person_names)
+
+
+def person_careers(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return profiles.person_careers(raw.movies, raw.ratings, raw.title_principals, raw.person_names)
+
+
+def genre_ratings_by_audience(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return profiles.genre_ratings_by_audience(raw.movies, raw.ratings)
+
+
+def link_credited_names(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return credited_names.link_credited_names(raw.movies, raw.person_names, raw.title_principals)
+
+
 # Joins that return a few rows
 
 def popular_in_year(spark: SparkSession, root: str) -> DataFrame:
@@ -263,6 +290,16 @@ def budget_share_of_gdp(spark: SparkSession, root: str) -> DataFrame:
     return cross.budget_share_of_gdp(layers.movies_geo, layers.gdp_long, layers.country_pairs)
 
 
+def film_country_economics(spark: SparkSession, root: str) -> DataFrame:
+    layers = _layers(spark, root)
+    return cross.film_country_economics(layers.raw.movies, layers.gdp_long, layers.population_long)
+
+
+def suggest_country_aliases(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return cross.suggest_country_aliases(raw.movies, raw.gdp_wide)
+
+
 def profit_rating_correlation(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, root)
     return profit.profit_rating_correlation(layers.movies_clean, layers.ratings)
@@ -317,6 +354,12 @@ def audit_country_matches(spark: SparkSession, root: str) -> DataFrame:
     return S.countries_matched(_layers(spark, root))
 
 
+def discover_keys(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return key_discovery.discover_keys(
+        {name: getattr(raw, name) for name in ("movies", "ratings", "person_names", "title_principals")})
+
+
 def audit_report(spark: SparkSession, root: str) -> DataFrame:
     return refresh.audit_report(spark, root)
 

@@ -10,6 +10,7 @@ modeled tables stored earlier in the same run.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,7 @@ from reelstats.plans import clean, model
 from reelstats.plans.layers import Layers
 from reelstats.plans.views import VIEWS
 from reelstats.sources import catalog
-from reelstats.sources.raw import (
-    RawTables,
-    check_schema,
-    normalize_headers,
-    read_csv_declared,
-    read_csv_jagged,
-)
+from reelstats.sources.raw import LoadedTables, RawTables, check_schema, read_csv_declared, read_csv_jagged
 from reelstats.sources.schemas import RAW_TABLES
 
 STAGING = "staging"
@@ -93,27 +88,60 @@ def ingest_staging(spark: SparkSession, root: str) -> DataFrame:
 JAGGED_CSV = ("person_names",)
 
 
+def _read_delivery(spark: SparkSession, csv_root: str) -> dict[str, DataFrame]:
+    """The six tables of a CSV delivery (``<csv_root>/<name>.csv``), once all their headers have been checked."""
+    return _in_parallel({
+        name: (lambda name=name, schema=schema: (read_csv_jagged if name in JAGGED_CSV else read_csv_declared)(
+            spark, os.path.join(csv_root, f"{name}.csv"), schema))
+        for name, schema in RAW_TABLES.items()
+    })
+
+
+def _stage_delivery(spark: SparkSession, csv_root: str, release: catalog.Release) -> dict[str, DataFrame]:
+    frames = _read_delivery(spark, csv_root)
+    return _in_parallel({
+        name: (lambda name=name, df=df: release.put(f"{STAGING}.{name}", df)) for name, df in frames.items()
+    })
+
+
 def ingest_csv_staging(spark: SparkSession, csv_root: str) -> DataFrame:
     """Load the six tables from CSV deliveries (``<csv_root>/<name>.csv``) into
     ``staging`` with their declared names and types.
 
-    Headers must match the declared columns (spaces in indicator headers
-    become underscores); short rows of ``person_names`` are padded with nulls;
-    any other malformed row or value fails the job before anything is stored.
+    The header of every part file must match the declared columns (spaces in indicator headers
+    stand for underscores); short rows of ``person_names`` are padded with nulls.
+    Any other malformed row or value fails the job and leaves all staging tables as they were.
     """
-    catalog.ensure_namespace(spark, STAGING)
-    frames = {}
-    for name, schema in RAW_TABLES.items():
-        path = os.path.join(csv_root, f"{name}.csv")
-        reader = read_csv_jagged if name in JAGGED_CSV else read_csv_declared
-        frames[name] = normalize_headers(reader(spark, path, schema, multiline=True))
-    run_id = catalog.new_run_id()
-    counts = _in_parallel({
-        name: (lambda name=name, df=df: catalog.publish_table(
-            spark, df, f"{STAGING}.{name}", run_id).count())
-        for name, df in frames.items()
+    release = catalog.Release(spark)
+    staged = _stage_delivery(spark, csv_root, release)
+    release.publish()
+    return _summary(spark, [(name, df.count()) for name, df in staged.items()])
+
+
+def refresh_from_delivery(spark: SparkSession, csv_root: str) -> DataFrame:
+    """Carry a CSV delivery through staging into all modeled, cleaned and indicator tables and the views.
+
+    Every later table is built from the newly staged rows.  All tables are
+    written before the first catalog entry changes, so a bad header, row or
+    value anywhere leaves readers with the previous release.  Returns the
+    name and row count of every table and view.
+    """
+    release = catalog.Release(spark)
+    staged = _stage_delivery(spark, csv_root, release)
+    layers = Layers(LoadedTables(spark, staged))
+    buckets = film_buckets(spark)
+    _in_parallel({
+        "films": lambda: _build_film_tables(
+            layers, lambda name, df: release.put(f"{MODELED}.{name}", df, buckets)),
+        "indicators": lambda: _build_indicator_tables(
+            layers, lambda name, df: release.put(f"{INDICATORS}.{name}", df)),
     })
-    return _summary(spark, list(counts.items()))
+    release.publish()
+    create_views(spark)
+    tables = [*(f"{STAGING}.{name}" for name in RAW_TABLES), *(f"{MODELED}.{name}" for name in FILM_TABLES),
+              *(f"{INDICATORS}.{name}" for name in INDICATOR_TABLES)]
+    counts = _in_parallel({name: (lambda name=name: spark.table(name).count()) for name in [*tables, *VIEWS]})
+    return _summary(spark, [(name.split(".")[1] if name in VIEWS else name, n) for name, n in counts.items()])
 
 
 class StoredLayers:
@@ -151,40 +179,31 @@ def _snapshot_dir(spark: SparkSession, run_id: str) -> str:
     return os.path.join(catalog.work_dir(spark), "snapshots", run_id)
 
 
-def refresh_film_tables(spark: SparkSession, root: str, dumps: bool = True) -> DataFrame:
-    """Rebuild the eight modeled and five cleaned film tables.
+# In the order of the summaries.
+FILM_TABLES = ["movies", "ratings", "actors", "directors", "writers", "actor_movie", "writer_movie",
+               "director_movie", "movies_clean", "movies_geo", "actors_clean", "directors_clean",
+               "writers_clean"]
+INDICATOR_TABLES = ["gdp_long", "population_long", "countries", "gdp", "population"]
 
-    Before and after each cleaning stage the rows are dumped as JSON lines
-    into ``<work dir>/snapshots/<run id>/<stage>/``.
-    """
-    layers = Layers(RawTables(spark, root))
-    layers.keys_hot  # detect hot person ids once, before the parallel writes
-    run_id = catalog.new_run_id()
-    rows: dict[str, int] = {}
-
-    buckets = film_buckets(spark)
 
-    def put(name: str, df: DataFrame) -> DataFrame:
-        stored = catalog.publish_table(spark, df, f"{MODELED}.{name}", run_id, bucket_by=buckets)
-        rows[f"{MODELED}.{name}"] = stored.count()
-        return stored
+def _build_film_tables(layers: Layers, put: Callable[[str, DataFrame], DataFrame],
+                       dump: Callable[[DataFrame, str, str], None] = lambda df, stage, side: None) -> None:
+    """Build the eight modeled and five cleaned film tables, the cleaned ones from the stored modeled ones.
 
+    ``put`` stores a table and returns its stored rows; ``dump`` gets the rows before and after each cleaning stage.
+    """
+    layers.keys_hot  # detect hot person ids once, before the parallel writes
     modeled = _in_parallel({
         "movies": lambda: put("movies", layers.movies),
         "ratings": lambda: put("ratings", layers.ratings),
         **{f"{r}s": (lambda r=r: put(f"{r}s", layers.role(r))) for r in model.ROLES},
-        "actor_movie": lambda: put("actor_movie", layers.bridge("actor")),
-        "writer_movie": lambda: put("writer_movie", layers.bridge("writer")),
-        "director_movie": lambda: put("director_movie", layers.bridge("director")),
+        **{f"{r}_movie": (lambda r=r: put(f"{r}_movie", layers.bridge(r))) for r in model.ROLES},
     })
 
-    snapshots = _snapshot_dir(spark, run_id)
-
-    def stage(name: str, source: DataFrame, result_of) -> DataFrame:
-        stored = put(name, result_of(source))
-        if dumps:
-            catalog.dump_rows(source, os.path.join(snapshots, name, "input"))
-            catalog.dump_rows(stored, os.path.join(snapshots, name, "output"))
+    def stage(name: str, source: DataFrame, clean_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        dump(source, name, "input")  # first, so that a failing stage leaves the rows that broke it
+        stored = put(name, clean_rows(source))
+        dump(stored, name, "output")
         return stored
 
     def movies_chain() -> None:
@@ -196,37 +215,60 @@ def refresh_film_tables(spark: SparkSession, root: str, dumps: bool = True) -> D
         **{r: (lambda r=r: stage(f"{r}s_clean", modeled[f"{r}s"],
                                  lambda df: clean.clean_role(df, r))) for r in model.ROLES},
     })
-    order = ["movies", "ratings", "actors", "directors", "writers", "actor_movie", "writer_movie",
-             "director_movie", "movies_clean", "movies_geo", "actors_clean", "directors_clean",
-             "writers_clean"]
-    return _summary(spark, [(f"{MODELED}.{t}", rows[f"{MODELED}.{t}"]) for t in order])
 
 
-def refresh_indicator_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the long indicator tables, the country dimension and the facts.
+def refresh_film_tables(spark: SparkSession, root: str, dumps: bool = True) -> DataFrame:
+    """Rebuild the eight modeled and five cleaned film tables.
 
-    The facts take their country ids from the countries table stored in the
-    same run.
+    Before and after each cleaning stage the rows are dumped as JSON lines
+    into ``<work dir>/snapshots/<run id>/<stage>/``.
     """
-    raw = RawTables(spark, root)
     run_id = catalog.new_run_id()
-    rows: list[tuple[str, int]] = []
+    snapshots = _snapshot_dir(spark, run_id)
+    buckets = film_buckets(spark)
+    rows: dict[str, int] = {}
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        stored = catalog.publish_table(spark, df, f"{INDICATORS}.{name}", run_id)
-        rows.append((f"{INDICATORS}.{name}", stored.count()))
+        stored = catalog.publish_table(spark, df, f"{MODELED}.{name}", run_id, bucket_by=buckets)
+        rows[name] = stored.count()
         return stored
 
+    def dump(df: DataFrame, stage: str, side: str) -> None:
+        if dumps:
+            catalog.dump_rows(df, os.path.join(snapshots, stage, side))
+
+    _build_film_tables(Layers(RawTables(spark, root)), put, dump)
+    return _summary(spark, [(f"{MODELED}.{t}", rows[t]) for t in FILM_TABLES])
+
+
+def _build_indicator_tables(layers: Layers, put: Callable[[str, DataFrame], DataFrame]) -> None:
+    """Build the long indicator tables, the country dimension and the facts.
+
+    The facts take their country ids from the stored countries table.
+    """
     longs = _in_parallel({
-        "gdp_long": lambda: put("gdp_long", model.unpivot_gdp(raw.gdp_wide)),
-        "population_long": lambda: put("population_long", model.unpivot_population(raw.population_wide)),
+        "gdp_long": lambda: put("gdp_long", layers.gdp_long),
+        "population_long": lambda: put("population_long", layers.population_long),
     })
     countries = put("countries", model.model_countries(longs["gdp_long"]))
     _in_parallel({
         "gdp": lambda: put("gdp", model.model_gdp(longs["gdp_long"], countries)),
         "population": lambda: put("population", model.model_population(longs["population_long"], countries)),
     })
-    return _summary(spark, rows)
+
+
+def refresh_indicator_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the long indicator tables, the country dimension and the facts."""
+    run_id = catalog.new_run_id()
+    rows: dict[str, int] = {}
+
+    def put(name: str, df: DataFrame) -> DataFrame:
+        stored = catalog.publish_table(spark, df, f"{INDICATORS}.{name}", run_id)
+        rows[name] = stored.count()
+        return stored
+
+    _build_indicator_tables(Layers(RawTables(spark, root)), put)
+    return _summary(spark, [(f"{INDICATORS}.{t}", rows[t]) for t in INDICATOR_TABLES])
 
 
 def create_views(spark: SparkSession, names: list[str] | None = None) -> None:
@@ -288,22 +330,17 @@ def audit_report(spark: SparkSession, root: str) -> DataFrame:
         "films": lambda: refresh_film_tables(spark, root, dumps=False),
         "indicators": lambda: refresh_indicator_tables(spark, root),
     })
-    staged = RawTables(spark, root)
-    report = combined_report(StoredLayers(spark), _StagedTables(spark, staged))
+    report = combined_report(StoredLayers(spark), _StagedTables(spark))
     return catalog.publish_table(spark, report, f"{QUALITY}.audit_report")
 
 
 class _StagedTables:
-    """The staging tables under the raw names (falls back to the raw files)."""
+    """The staging tables under the raw names."""
 
-    def __init__(self, spark: SparkSession, raw: RawTables):
+    def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.raw = raw
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        full = f"{STAGING}.{name}"
-        if self.spark.catalog.tableExists(full):
-            return self.spark.table(full)
-        return getattr(self.raw, name)
+        return self.spark.table(f"{STAGING}.{name}")

@@ -114,3 +114,35 @@ profit_rows AS (
     FROM dollar_films d JOIN model_ratings r ON d.imdb_title_id = r.imdb_title_id
     WHERE d.budget IS NOT NULL AND r.mean_vote IS NOT NULL
 ),
+latest_films AS (
+    SELECT m.imdb_title_id, m.title, m.year, m.genre, r.mean_vote
+    FROM (SELECT * FROM movies QUALIFY row_number() OVER (PARTITION BY imdb_title_id ORDER BY votes DESC NULLS LAST,
+              title DESC, original_title DESC NULLS LAST, year DESC NULLS LAST, date_published DESC NULLS LAST,
+              genre DESC NULLS LAST) = 1) m
+    LEFT JOIN (SELECT * FROM ratings QUALIFY row_number() OVER (PARTITION BY imdb_title_id
+              ORDER BY total_votes DESC, weighted_average_vote DESC, mean_vote DESC) = 1) r USING (imdb_title_id)
+),
+lost_spellings AS (
+    SELECT spelling, count(DISTINCT imdb_title_id) AS films
+    FROM (SELECT imdb_title_id, CASE part WHEN 'usa' THEN 'united states' WHEN 'uk' THEN 'united kingdom' ELSE part END AS spelling
+          FROM (SELECT imdb_title_id, lower(trim(unnest(string_split(country, ',')))) AS part FROM movies))
+    WHERE spelling <> '' AND spelling NOT IN (SELECT lower(country_name) FROM gdp_wide)
+    GROUP BY spelling
+),
+written_names AS (
+    SELECT DISTINCT imdb_title_id, role, name
+    FROM (SELECT imdb_title_id, 'director' AS role, trim(unnest(string_split(director, ','))) AS name FROM movies
+          UNION ALL SELECT imdb_title_id, 'writer', trim(unnest(string_split(writer, ','))) FROM movies)
+    WHERE name <> ''
+),
+name_evidence AS (
+    SELECT n.*, candidate AS id,
+           2 * max(CAST(list_contains(list_transform(string_split(coalesce(known_for_titles, ''), ','), lambda x: trim(x)), n.imdb_title_id) AS INT))
+           + max(CAST(list_contains(list_transform(string_split(coalesce(primary_profession, ''), ','), lambda x: trim(x)), n.role) AS INT)) AS evidence,
+           EXISTS (FROM title_principals t WHERE t.imdb_title_id = n.imdb_title_id AND t.category = n.role
+                   AND t.imdb_name_id = candidate) AS is_credited
+    FROM written_names n
+    JOIN (SELECT DISTINCT trim(name) AS named, imdb_name_id AS candidate FROM person_names) c ON c.named = n.name
+    JOIN person_names p ON p.imdb_name_id = c.candidate
+    GROUP BY ALL
+),

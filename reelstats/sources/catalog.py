@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime
 import os
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,13 @@ def work_dir(spark: SparkSession) -> str:
     return os.path.join(_strip_scheme(spark.conf.get("spark.sql.warehouse.dir")), "_work")
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` stored in the work folder, so that several passes over it, or a lost executor, don't work it out again."""
+    path = os.path.join(work_dir(df.sparkSession), "kept", new_run_id())
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
@@ -48,26 +56,29 @@ def namespace_location(spark: SparkSession, name: str) -> str:
     return spark.catalog.getDatabase(name).locationUri
 
 
-def publish_table(
+class Version(NamedTuple):
+    """Written rows of a table that its catalog entry doesn't point at yet."""
+
+    name: str
+    location: str
+    rows: DataFrame
+    staged: str | None = None
+    buckets: int = 0
+    partitioned: bool = False
+
+
+def write_version(
     spark: SparkSession,
     df: DataFrame,
     name: str,
     run_id: str | None = None,
     partition_by: list[str] | None = None,
     bucket_by: tuple[str, int] | None = None,
-) -> DataFrame:
-    """Store ``df`` as a new version of table ``namespace.table`` and return it.
-
-    The data goes to ``<namespace location>/<table>/<run id>``; the catalog
-    entry is swapped to that folder once the write has succeeded.  With
-    ``bucket_by=(column, n)`` the rows are hash-bucketed into ``n`` sorted
-    buckets, so tables bucketed alike join on that column without a shuffle.
-    Tables not created this way (managed tables) are never replaced.
-    """
+) -> Version:
+    """Write ``df`` to ``<namespace location>/<table>/<run id>`` without touching the table itself."""
     namespace, table = name.split(".", 1)
-    base = namespace_location(spark, namespace)
     run = run_id or new_run_id()
-    location = f"{base.rstrip('/')}/{table}/{run}"
+    location = f"{namespace_location(spark, namespace).rstrip('/')}/{table}/{run}"
     if bucket_by:
         column, n = bucket_by
         staged = f"{namespace}.`{table}__{run.replace('-', '_')}`"
@@ -76,25 +87,71 @@ def publish_table(
             .bucketBy(n, column).sortBy(column).option("path", location)
             .saveAsTable(staged)
         )
-        if _moved(spark, name, location, df, buckets=n):
-            spark.sql(f"DROP TABLE {staged}")
-        else:
-            _drop_external(spark, name)
-            spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
-        return spark.table(name)
+        return Version(name, location, spark.table(staged), staged, n)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
-    if not partition_by and _moved(spark, name, location, df):
-        return spark.table(name)
-    _drop_external(spark, name)
-    spark.catalog.createTable(name, path=location, source="parquet")
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {name}")
+    return Version(name, location, spark.read.schema(df.schema).parquet(location), partitioned=bool(partition_by))
+
+
+def switch_to(spark: SparkSession, version: Version) -> DataFrame:
+    """Point the table's catalog entry at a written version and return the table."""
+    name, location, staged = version.name, version.location, version.staged
+    moved = not version.partitioned and _moved(spark, name, location, version.rows, version.buckets)
+    if moved and staged:
+        spark.sql(f"DROP TABLE {staged}")
+    elif not moved:
+        _drop_external(spark, name)
+        if staged:
+            spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+        else:
+            spark.catalog.createTable(name, path=location, source="parquet")
+        if version.partitioned:
+            spark.sql(f"MSCK REPAIR TABLE {name}")
     return spark.table(name)
 
 
+def publish_table(
+    spark: SparkSession,
+    df: DataFrame,
+    name: str,
+    run_id: str | None = None,
+    partition_by: list[str] | None = None,
+    bucket_by: tuple[str, int] | None = None,
+) -> DataFrame:
+    """Store ``df`` as a new version of table ``namespace.table`` and return it.
+
+    The catalog entry is switched to the new version once the write has succeeded.  With
+    ``bucket_by=(column, n)`` the rows are hash-bucketed into ``n`` sorted
+    buckets, so tables bucketed alike join on that column without a shuffle.
+    Tables not created this way (managed tables) are never replaced.
+    """
+    return switch_to(spark, write_version(spark, df, name, run_id, partition_by, bucket_by))
+
+
+class Release:
+    """New versions of many tables: all are written first, then all are switched to.
+
+    A failure while writing leaves every stored table as it was.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.run_id = new_run_id()
+        self.versions: dict[str, Version] = {}
+
+    def put(self, name: str, df: DataFrame, bucket_by: tuple[str, int] | None = None) -> DataFrame:
+        """Write a new version of a table and return its rows, read back from storage."""
+        version = write_version(self.spark, df, name, self.run_id, bucket_by=bucket_by)
+        self.versions[name] = version
+        return version.rows
+
+    def publish(self) -> None:
+        for version in self.versions.values():
+            switch_to(self.spark, version)
+
+
 def _moved(spark: SparkSession, name: str, location: str, df: DataFrame, buckets: int = 0) -> bool:
     """Point an existing entry of the same columns and buckets at ``location``.
 

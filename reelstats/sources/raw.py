@@ -1,12 +1,13 @@
 """Readers for the raw film and indicator tables.
 
 Parquet exports are read with their own schema and checked against the
-declared one.  CSV deliveries are read with a
-declared schema, with inferred types, or with short rows padded.
+declared one.  CSV deliveries are read with a declared schema, with short rows
+padded, or as text.
 """
 
 from __future__ import annotations
 
+import csv
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,51 +70,82 @@ class RawTables:
         return self._cache[key]
 
 
+class LoadedTables(RawTables):
+    """The raw tables as given DataFrames, each a plain scan of stored files."""
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame]):
+        self.spark = spark
+        self._cache = dict(frames)
+
+
 # CSV readers.  The exports double their quotes ("say ""hi"", ok"), so the
 # escape character must be the quote itself.  An unquoted empty field is a
 # null and a quoted empty field ("") an empty string; the null marker below
 # only has to differ from the empty string for Spark to keep the two apart.
 NULL_MARKER = "\\N"
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Load CSV with a header row, inferring column types."""
-    return spark.read.csv(path, header=True, inferSchema=True, escape='"')
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Load CSV with a header row, every value as text.
+
+    All part files must have the same header.
+    """
+    header = spark.read.csv(path, header=True, escape='"').columns
+    schema = StructType([StructField(name, StringType()) for name in header])
+    check_headers(spark, path, schema)
+    return _read_csv(spark, path, schema, "FAILFAST")
+
+
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct first lines of the part files of a delivery, each with one file that has it.
+
+    One scan of the files as plain lines; every task keeps one line for each file.  Within a task rows are numbered as read,
+    and a file's first block holds its first line.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"))
+    first = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    return first.groupBy("header").agg(F.min("file").alias("file"))
 
 
-def _checked_header(spark: SparkSession, path: str, schema: StructType) -> list[str]:
-    """The header's own names, which must be the declared ones in order.
+def check_headers(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Raise SchemaMismatch unless every part file names the declared columns in order.
 
     Case, and spaces instead of underscores (``Country Name``), don't matter.
     """
-    header = spark.read.csv(path, header=True, escape='"').columns
-    plain = [name.strip().replace(" ", "_").lower() for name in header]
-    declared = [f.name.lower() for f in schema.fields]
-    if plain != declared:
-        raise ValueError(f"header of {path} is {header}, not {schema.fieldNames()}")
-    return header
+    declared = _plain(schema.fieldNames())
+    for row in _headers(spark, path).toLocalIterator():
+        header = next(csv.reader([row["header"]]), [])
+        if _plain(header) != declared:
+            raise SchemaMismatch(f"header of {row['file']} is {header}, not {schema.fieldNames()}")
+
+
+def _plain(names: list[str]) -> list[str]:
+    return [name.strip().replace(" ", "_").lower() for name in names]
 
 
-def read_csv_declared(spark: SparkSession, path: str, schema: StructType,
-                      multiline: bool = False) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, schema: StructType, mode: str) -> DataFrame:
+    """Quoted fields may hold line breaks, so one task reads each part file whole; deliveries
+    written by ``write_csv`` have part files of bounded size."""
+    return spark.read.schema(schema).csv(
+        path, header=True, escape='"', mode=mode, multiLine=True, nullValue=NULL_MARKER)
+
+
+def read_csv_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load CSV against a declared schema.
 
-    The header must name the declared columns in order, and any malformed
-    row fails the read.  ``multiline`` allows quoted fields holding line
-    breaks (each file is then read by one task).
+    The header of every part file must name the declared columns in order,
+    and any malformed row fails the read.
     """
-    header = _checked_header(spark, path, schema)
-    own = StructType([StructField(name, f.dataType, True) for name, f in zip(header, schema.fields)])
-    return spark.read.schema(own).csv(
-        path, header=True, escape='"', mode="FAILFAST", enforceSchema=False, multiLine=multiline,
-        nullValue=NULL_MARKER,
-    ).toDF(*schema.fieldNames())
+    check_headers(spark, path, schema)
+    return _read_csv(spark, path, schema, "FAILFAST")
 
 
 _SPARE = "_spare_field"
 
 
-def read_csv_jagged(spark: SparkSession, path: str, schema: StructType,
-                    multiline: bool = False) -> DataFrame:
+def read_csv_jagged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load CSV whose rows may lack trailing fields; those fields become null.
 
     Fields are read as text with one spare column so that a row with too many
@@ -121,15 +153,12 @@ def read_csv_jagged(spark: SparkSession, path: str, schema: StructType,
     Values are then cast to the declared types; a value that does not convert
     fails the job.
     """
-    _checked_header(spark, path, schema)
+    check_headers(spark, path, schema)
     text_schema = StructType(
         [StructField(f.name, StringType(), True) for f in schema.fields]
         + [StructField(_SPARE, StringType(), True)]
     )
-    raw = spark.read.schema(text_schema).csv(
-        path, header=True, escape='"', mode="PERMISSIVE", multiLine=multiline,
-        nullValue=NULL_MARKER,
-    )
+    raw = _read_csv(spark, path, text_schema, "PERMISSIVE")
     guard = F.when(
         F.col(_SPARE).isNotNull(),
         F.raise_error(F.lit(f"row with more fields than declared in {path}")),
@@ -143,16 +172,12 @@ def read_csv_jagged(spark: SparkSession, path: str, schema: StructType,
     return raw.select(*cols)
 
 
-def normalize_headers(df: DataFrame) -> DataFrame:
-    """Replace spaces in column names with underscores (``Country Name``)."""
-    return df.toDF(*[c.replace(" ", "_") for c in df.columns])
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write CSV in the delivery format: header, doubled quotes, values untrimmed."""
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
+    """Write CSV in the delivery format: header, doubled quotes, values untrimmed, part files of bounded size."""
     (
         df.write.mode("errorifexists")
         .option("header", True)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -39,7 +39,7 @@ MOVIES = _struct(
     "metascore double, reviews_from_users double, reviews_from_critics double"
 )
 
-_RATING_GROUPS = (
+RATING_GROUPS = (
     "allgenders_0age allgenders_18age allgenders_30age allgenders_45age "
     "males_allages males_0age males_18age males_30age males_45age "
     "females_allages females_0age females_18age females_30age females_45age"
@@ -50,7 +50,7 @@ RATINGS = _struct(
     "mean_vote double, median_vote double, "
     + ", ".join(f"votes_{i} bigint" for i in range(10, 0, -1))
     + ", "
-    + ", ".join(f"{g}_avg_vote double, {g}_votes double" for g in _RATING_GROUPS)
+    + ", ".join(f"{g}_avg_vote double, {g}_votes double" for g in RATING_GROUPS)
     + ", top1000_voters_rating double, top1000_voters_votes double"
     + ", us_voters_rating double, us_voters_votes double"
     + ", non_us_voters_rating double, non_us_voters_votes double"

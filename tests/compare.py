@@ -28,16 +28,20 @@ def _norm(v, digits: int):
         if v == 0:
             return 0.0
         return float(f"{v:.{digits}g}")
+    if isinstance(v, dict):  # a struct
+        v = tuple(v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
     return v
 
 
-def normalized(rows, digits: int = 9) -> Counter:
+def normalized(rows, digits: int = 10) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
-def assert_same_rows(spark_cols, spark_rows, duck_cols, duck_rows, digits: int = 9):
+def assert_same_rows(spark_cols, spark_rows, duck_cols, duck_rows, digits: int = 10):
     assert list(spark_cols) == list(duck_cols), (spark_cols, duck_cols)
     a = normalized([tuple(r) for r in spark_rows], digits)
     b = normalized(duck_rows, digits)

@@ -11,7 +11,7 @@ from reelstats import jobs
 from reelstats.plans import analytics as A
 from reelstats.plans import refresh
 from reelstats.sources import catalog
-from reelstats.sources.raw import SchemaMismatch, read_csv_declared, read_csv_inferred, read_csv_jagged
+from reelstats.sources.raw import SchemaMismatch, read_csv_declared, read_csv_jagged, read_csv_text
 from reelstats.sources.schemas import TITLE_PRINCIPALS
 
 
@@ -76,8 +76,8 @@ def test_csv_readers(spark, scratch_dir):
     rows = read_csv_jagged(spark, path, TITLE_PRINCIPALS).orderBy("ordering").collect()
     assert rows[0].characters == '["say ""hi"", ok"]'
     assert rows[1].category == "writer" and rows[1].job is None and rows[1].characters is None
-    inferred = read_csv_inferred(spark, path)
-    assert inferred.schema["ordering"].dataType.simpleString() == "int"
+    with pytest.raises(Exception):  # the second row lacks fields
+        read_csv_text(spark, path).collect()
     long_row = os.path.join(folder, "long.csv")
     with open(long_row, "w") as f:
         f.write("imdb_title_id,ordering,imdb_name_id,category,job,characters\n")
