@@ -68,7 +68,8 @@ def recent_directors_no_death(movies: DataFrame, directors: DataFrame, after: in
     matched = recent.join(living, recent["director"] == living["name"]).select(
         *[recent[c] for c in _movie_part(False)], *[living[c] for c in role_cols]
     )
-    names = dirs.select(F.col("name").alias("_name"))
+    # One row for each name: a director of many films would otherwise meet in one task.
+    names = dirs.select(F.col("name").alias("_name")).distinct()
     unmatched = recent.join(names, recent["director"] == names["_name"], "left_anti").select(
         *_movie_part(False),
         *[F.lit(None).cast(dirs.schema[c].dataType).alias(c) for c in role_cols],

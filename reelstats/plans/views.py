@@ -23,9 +23,10 @@ HAVING avg(usa_gross_income) > 60000
 """
 
 V_MAX_RATINGS_PER_WRITER = f"""
-SELECT w.name, max(r.us_voters_rating) AS max_us_rating,
-       max(r.non_us_voters_rating) AS max_non_us_rating
-FROM {RATINGS} r JOIN {WRITERS_CLEAN} w ON r.imdb_title_id = w.imdb_title_id
+SELECT w.name, max(r.us_rating) AS max_us_rating, max(r.non_us_rating) AS max_non_us_rating
+FROM (SELECT imdb_title_id, max(us_voters_rating) AS us_rating, max(non_us_voters_rating) AS non_us_rating
+      FROM {RATINGS} GROUP BY imdb_title_id) r
+JOIN {WRITERS_CLEAN} w ON r.imdb_title_id = w.imdb_title_id
 GROUP BY w.name
 """
 
