@@ -68,7 +68,7 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document; one fold in five is kept out of training."""
     docs = table(spark, root, "documents").select("doc_id", "text").withColumn("held_out", held_out("doc_id", 5, 0))
     labels = table(spark, root, "labels").select("doc_id", "toxic")
-    model = toxicity.learn(docs.filter(~F.col("held_out")).join(labels, "doc_id"))
+    model = toxicity.learn(toxicity.choose(docs.filter(~F.col("held_out")), labels))
     return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
 
 

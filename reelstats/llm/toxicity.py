@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,8 +23,8 @@ WINDOW, STRIDE = 32, 16
 BINS, WIDTH, HIDDEN = 1 << 13, 8, 8
 GRAMS = (3, 5)
 SMALL = 0.02
-# Most labelled documents of each class that the network learns from; texts of up to SHORT characters go first.
-SAMPLE, SHORT = 1000, 3000
+# Most labelled documents of each class that the network learns from.
+SAMPLE = 1000
 Model = dict[str, np.ndarray]
 
 
@@ -203,6 +203,22 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 250, size: int = 32,
     return model
 
 
+def choose(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
+           sample: int = SAMPLE) -> DataFrame:
+    """``text`` and ``toxic`` of at most ``sample`` documents of each class, for ``learn``.
+
+    The documents whose texts have the smallest hashes are taken, of equal texts one.  Only ids and hashes are
+    joined with the labels; the texts of the chosen documents are read afterwards.
+    """
+    hashed = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
+    known = (hashed.filter("text IS NOT NULL").select("id", "hash")
+             .join(labels.select(F.col(doc_id).alias("id"), F.col(label).alias("toxic")).dropna(), "id")
+             .groupBy("toxic", "hash").agg(F.min("id").alias("id")))
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy("hash"))
+    chosen = known.withColumn("place", place).filter(F.col("place") <= sample).drop("place")
+    return hashed.join(F.broadcast(chosen), ["id", "hash"]).select(F.col("text").alias(text), F.col("toxic").alias(label))
+
+
 def learn(labelled: DataFrame, text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> Model:
     """A model learned from at most ``sample`` rows of each class, chosen by a hash of their text.
 
@@ -211,7 +227,7 @@ def learn(labelled: DataFrame, text: str = "text", label: str = "toxic", sample:
     rows = labelled.select(F.col(text).alias("text"), (F.col(label) == 1).alias("toxic")).dropna()
     chosen = [r for kind in (True, False) for r in
               rows.filter(F.col("toxic") == kind)
-              .orderBy(F.char_length("text") > SHORT, F.xxhash64("text"), "text").limit(sample).collect()]
+              .orderBy(F.xxhash64("text"), "text").limit(sample).collect()]
     return train([r["text"] for r in chosen], np.array([r["toxic"] for r in chosen], bool))
 
 

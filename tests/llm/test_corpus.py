@@ -300,3 +300,15 @@ def test_exact_search_equals_brute_force(spark):
         best = sorted((-int(v @ vectors[query]), k) for k, v in vectors.items() if k != query)[:5]
         own = found[found.query_id == query].sort_values("rank")
         assert list(zip(-own.score, own.vec_id)) == best
+
+
+def test_toxicity_training_rows(spark):
+    """Equal texts are taken once, rows without text or label never, and long texts like short ones."""
+    docs = spark.createDataFrame([(k, ("word " * 3000 if k % 2 else "w ") + str(k // 4)) for k in range(40)] + [(90, None)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 3 and 1) for k in range(30)] + [(90, 1), (31, None)], "doc_id long, toxic int")
+    rows = toxicity.choose(docs, labels, sample=6).collect()
+    assert len(rows) == len({(r.toxic, r.text) for r in rows}) == 12
+    assert sum(len(r.text) > 1000 for r in rows) > 2
+    assert {(r.toxic, r.text) for r in toxicity.choose(docs, labels).collect()} == {
+        (k % 3 and 1, docs_text) for k, docs_text in docs.limit(30).collect()}
