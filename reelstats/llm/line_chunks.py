@@ -1,12 +1,13 @@
-"""Removing passages that repeat across documents, found as chunks of lines.
+"""Removing passages that repeat across documents, found as content-defined chunks of lines.
 
 A document is cut into lines, and these after sentences and clauses, as a
-paragraph is often one long line.
-From every line the shortest chunk with enough words is taken in both
-directions.  So the chunks of a passage are the same wherever it stands and
-whatever surrounds it, and together they cover all its lines.  Chunks that
-occur in several places are compared by SHA-256 with their first occurrence
-and removed everywhere else.
+paragraph is often one long line.  A rolling hash covers the lines from each
+line on, up to about half a passage.  Where it is the smallest within a
+passage's length, a chunk begins.  That depends on the passage alone, so
+every run of lines long enough has a chunk at the same place wherever it
+stands.  Chunks that occur in several places are compared by SHA-256 with
+their first occurrence, and each match is extended line by line in both
+directions.
 
 Everything is DataFrame expressions; no Python runs on the executors.
 """
@@ -44,32 +45,46 @@ TOTALS = """aggregate(sequence(0, length(bin(size({0})))), {0}, (sums, k) -> tra
     (s, i) -> s + if(i >= shiftleft(1, k), sums[i - shiftleft(1, k)], 0)))"""
 
 
+def measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with, for their ``lines``: ``hashes``, ``upto`` (words before each line and in all) and ``at`` (the line of each word).
+
+    A line without words counts as one word.
+    """
+    return (docs.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(F.rtrim(line))))
+            .withColumn("sizes", F.expr(f"transform(lines, line -> greatest(regexp_count(line, '{WORD}'), 1))"))
+            .withColumn("upto", F.expr(f"concat(array(0), {TOTALS.format('sizes')})"))
+            .withColumn("at", F.expr("flatten(transform(sizes, (n, i) -> array_repeat(i, n)))")))
+
+
+def end_of(start: str, words: int) -> str:
+    """Where the shortest run of lines from ``start`` with so many words ends; null if the text ends before."""
+    return f"(get(at, get(upto, {start}) + {words - 1}) + 1)"
+
+
 def chunks_of(docs: DataFrame, fewest_words: int) -> DataFrame:
-    """One row for each chunk of ``hashes``: ``hash``, ``doc``, ``start`` and ``end``.
+    """One row for each chunk of the measured ``docs``: ``hash``, ``doc`` and ``start``.
 
-    A chunk is the shortest run of lines from its first line on, or up to its
-    last one, whose ``sizes`` add up to ``fewest_words``.  Each size is at least 1.
+    Every run of lines with ``fewest_words`` words holds a whole chunk that
+    the run's own lines determine.
     """
-    w = max(fewest_words, 1)
-    onward = f"""transform(sequence(0, size(hashes)), i -> named_struct('start', i, 'end',
-        i + 1 + size(filter(slice(upto, i + 2, {w - 1}), n -> n - upto[i] < {w}))))"""
-    # Those that are also the shortest from their first line on are there already.
-    backward = f"""filter(transform(sequence(0, size(hashes)), i -> named_struct('start',
-        i - 1 - size(filter(slice(upto, greatest(i - {w - 2}, 1), least(i, {w - 1})), n -> upto[i] - n < {w})), 'end', i)),
-        c -> c.start >= 0 and upto[greatest(c.end - 1, 0)] - upto[greatest(c.start, 0)] >= {w})"""
-    chunk = """transform(spans, c -> named_struct('start', c.start, 'end', c.end,
-        'hash', xxhash64(slice(hashes, c.start + 1, c.end - c.start))))"""
-    return (docs.withColumn("upto", F.expr(f"concat(array(0), {TOTALS.format('sizes')})"))
-            .select("doc", "hashes", F.expr(f"concat(filter({onward}, c -> c.end <= size(hashes)), {backward})").alias("spans"))
-            .select("doc", F.explode(F.expr(chunk)).alias("c"))
-            .select("c.hash", "doc", "c.start", "c.end"))
+    half = (fewest_words + 1) // 2
+    rolling = f"""transform(filter(sequence(0, size(hashes) - 1), i -> upto[i] + {half} <= size(at)),
+        i -> named_struct('hash', xxhash64(slice(hashes, i + 1, {end_of('i', half)} - i)), 'start', i))"""
+    # Of equal hashes the first counts, so the places of the smallest never go back.
+    smallest = f"""if(size(at) < {fewest_words}, array(), transform(
+        filter(sequence(0, size(rolling) - 1), i -> upto[i] + {fewest_words} <= size(at)),
+        i -> array_min(slice(rolling, i + 1, at[upto[{end_of('i', fewest_words)}] - {half}] - i + 1))))"""
+    once = "filter(smallest, (c, k) -> k = 0 or smallest[greatest(k - 1, 0)].start != c.start)"
+    return (docs.withColumn("rolling", F.expr(rolling)).select("doc", F.expr(smallest).alias("smallest"))
+            .select("doc", F.explode(F.expr(once)).alias("c")).select("c.hash", "doc", "c.start"))
 
 
 # The digest of the lines from one place to another, without the separators at line ends.
-PASSAGE = "unhex(sha2(array_join(transform(slice(lines, {0}.start + 1, {0}.end - {0}.start), line -> rtrim(line)), '\\n'), 256))"
+DIGEST = "unhex(sha2(array_join(transform(slice(lines, {0} + 1, {1} - {0}), line -> rtrim(line)), '\\n'), 256))"
+# How many elements two arrays have in common at their beginnings.
+COMMON = "coalesce(nullif(array_position(zip_with({0}, {1}, (x, y) -> x <=> y), false), 0) - 1, size({0}))"
 # Overlapping or touching runs of lines as one.
-MERGED = """aggregate(array_sort(transform(same, c -> named_struct('start', c.start, 'end', c.end))),
-    cast(array() as array<struct<start: int, end: int>>),
+MERGED = """aggregate(array_sort(same), cast(array() as array<struct<start: int, end: int>>),
     (done, c) -> if(size(done) > 0 and done[size(done) - 1].end >= c.start,
         concat(slice(done, 1, size(done) - 1), array(named_struct('start', done[size(done) - 1].start,
             'end', greatest(done[size(done) - 1].end, c.end)))),
@@ -79,52 +94,68 @@ REST = """array_join(flatten(transform(sequence(0, size(runs)), k -> slice(lines
     if(k = size(runs), size(lines), runs[k].start) - if(k = 0, 0, runs[k - 1].end)))), '')"""
 
 
+def first_passages(chunks: DataFrame, packed: DataFrame, turn: Column, fewest_words: int) -> DataFrame:
+    """Of each repeated chunk: ``hash``, its ``first`` place, and from there its ``digest`` and the hashes of the lines around it.
+
+    ``before`` runs backwards from the chunk and ``onward`` begins with it;
+    both reach a passage's length beyond it, where the next chunk takes over.
+    """
+    half = (fewest_words + 1) // 2
+    repeated = (chunks.groupBy("hash").agg(F.min(F.expr(PLACE)).alias("first"), F.max(F.expr(PLACE)).alias("last"))
+                .filter("first != last"))
+    own = f"""transform(filter(transform(own, c -> named_struct('hash', c.hash, 'first', c.first, 'start', c.start,
+            'end', {end_of('c.start', half)})), c -> c.end is not null),
+        c -> named_struct('hash', c.hash, 'first', c.first, 'digest', {DIGEST.format('c.start', 'c.end')},
+            'before', reverse(slice(hashes, at[greatest(upto[c.start] - {fewest_words}, 0)] + 1,
+                c.start - at[greatest(upto[c.start] - {fewest_words}, 0)])),
+            'onward', slice(hashes, c.start + 1, at[least(upto[c.end] + {fewest_words}, size(at)) - 1] + 1 - c.start)))"""
+    # Of documents that share a key, always the same one gives the passage.
+    return (measured(repeated.groupBy(F.shiftright("first", 20).alias("doc"))
+                     .agg(F.collect_list(F.expr(f"named_struct('hash', hash, 'first', first, 'start', cast(first & {LINES} as int))"))
+                          .alias("own"))
+                     .join(packed, "doc").select("own", turn.alias("turn"), lines_of(F.col("text")).alias("lines")))
+            .select("turn", F.explode(F.expr(own)).alias("own"))
+            .groupBy("own.hash").agg(F.min_by("own", "turn").alias("own"))
+            .select("hash", "own.first", "own.digest", "own.before", "own.onward"))
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    fewest_words: int = FEWEST_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut out of the text, and ``removed_lines``, their number of lines.
 
     One occurrence stays: that in the document whose hash of id and text is
     least, so one document keeps all it shares with later ones.  Runs of
-    repeated lines of fewer than ``fewest_words`` words stay too, so that short
-    headings and licence lines remain.  Null texts stay null.  Rows with the
-    same id and text are one document: they lose the same lines.  A column
-    already called ``removed_lines`` is replaced.
+    repeated lines of fewer than ``fewest_words`` words (at least 2) stay too,
+    so that short headings and licence lines remain.  Null texts stay null.
+    Rows with the same id and text are one document: they lose the same lines.
+    A column already called ``removed_lines`` is replaced.
     """
+    half = (fewest_words + 1) // 2
     kept = without(docs, ["removed_lines"])
     column = F.col(quoted(text))
     others = {c: f"_{k}" for k, c in enumerate(kept.columns) if c != text}
     packed = kept.select(F.shiftright(F.xxhash64(quoted(doc_id), column), 20).alias("doc"), column.alias("text"),
                          *[F.col(quoted(c)).alias(name) for c, name in others.items()])
-    hashes = F.transform("lines", lambda line: F.xxhash64(F.rtrim(line)))
-    sizes = F.expr(f"transform(lines, line -> greatest(regexp_count(line, '{WORD}'), 1))")
-    # Stored, as both are read twice: to find what repeats, and where.
-    chunks = written(chunks_of(packed.select("doc", lines_of(F.col("text")).alias("lines"))
-                               .select("doc", hashes.alias("hashes"), sizes.alias("sizes")), fewest_words))
-    repeated = written(chunks.groupBy("hash").agg(
-        F.min(F.expr(PLACE)).alias("first"), F.max(F.expr(PLACE)).alias("last"),
-        F.min(F.col("end") - F.col("start")).alias("n")).filter("first != last").select("hash", "first", "n"))
-
-    # Both joins below need all columns of the documents, so Spark shuffles the texts only once.
-    # Of documents that share a key, always the same one gives the passage.
-    passage = f"transform(own, c -> named_struct('hash', c.hash, 'passage', {PASSAGE.format('c')}))"
-    passages = (repeated.groupBy(F.shiftright("first", 20).alias("doc"))
-                .agg(F.collect_list(F.expr(f"""named_struct('hash', hash, 'start', cast(first & {LINES} as int),
-                    'end', cast(first & {LINES} as int) + n)""")).alias("own"))
-                .join(packed, "doc")
-                .select("own", lines_of(F.col("text")).alias("lines"), F.xxhash64(*others.values()).alias("turn"))
-                .select("turn", F.explode(F.expr(passage)).alias("own"))
-                .groupBy("own.hash").agg(F.min_by("own.passage", "turn").alias("passage")))
-    # A chunk that overlaps its own first occurrence stays, or too little of that would be left.
-    repeats = (chunks.join(repeated, "hash")
-               .filter(f"doc != shiftright(first, 20) or start >= (first & {LINES}) + n").join(passages, "hash")
-               .groupBy("doc").agg(F.collect_list(F.struct("start", "end", "passage")).alias("repeats")))
-
+    # Stored, as they are read twice: to find what repeats, and where.
+    chunks = written(chunks_of(measured(packed.select("doc", lines_of(F.col("text")).alias("lines"))), fewest_words))
+    # Both joins with the texts need all columns of the documents, so Spark shuffles the texts only once.
+    passages = first_passages(chunks, packed, F.xxhash64(*others.values()), fewest_words)
+    repeats = (chunks.join(passages, "hash").filter(f"{PLACE} != first")
+               .withColumn("within", F.expr(f"if(doc = shiftright(first, 20), cast(first & {LINES} as int), null)"))
+               .groupBy("doc").agg(F.collect_list(F.struct("start", "within", "digest", "before", "onward")).alias("repeats")))
+
+    # What repeats its own document begins after a whole passage there, or too little of that would be left.
+    ends = f"""filter(transform(repeats, c -> named_struct('c', c, 'end', {end_of('c.start', half)},
+        'from', if(c.within is null, 0, {end_of('c.within', fewest_words)}))), r -> r.c.start >= r.from)"""
+    same = f"""transform(filter(ends, r -> r.c.digest = {DIGEST.format('r.c.start', 'r.end')}), r -> named_struct(
+        'start', greatest(r.from, r.c.start - cast({COMMON.format('r.c.before', '''reverse(slice(hashes,
+            greatest(r.c.start - size(r.c.before), 0) + 1, least(r.c.start, size(r.c.before))))''')} as int)),
+        'end', r.c.start + cast({COMMON.format('r.c.onward', 'slice(hashes, r.c.start + 1, size(r.c.onward))')} as int)))"""
     words = F.expr(f"""filter({MERGED}, c -> regexp_count(
         array_join(slice(lines, c.start + 1, c.end - c.start), ''), '{WORD}') >= {fewest_words})""")
-    cut = (packed.join(repeats, "doc", "left")
-           .withColumn("lines", F.when(F.col("repeats").isNotNull(), lines_of(F.col("text"))))
-           .withColumn("same", F.expr(f"filter(repeats, c -> c.passage = {PASSAGE.format('c')})"))
-           .withColumn("runs", words)
+    cut = (measured(packed.join(repeats, "doc", "left")
+                    .withColumn("lines", F.when(F.col("repeats").isNotNull(), lines_of(F.col("text")))))
+           .withColumn("ends", F.expr(ends)).withColumn("same", F.expr(same)).withColumn("runs", words)
            .withColumn("left", F.when(F.size("runs") > 0, F.expr(REST)).otherwise(F.col("text"))))
     removed = F.coalesce(F.aggregate("runs", F.lit(0), lambda n, c: n + c["end"] - c["start"]), F.lit(0))
     # Exploding one struct keeps later filters on these columns from working the text out again.
