@@ -68,15 +68,15 @@ def chunks_of(docs: DataFrame, fewest_words: int) -> DataFrame:
     the run's own lines determine.
     """
     half = (fewest_words + 1) // 2
-    rolling = f"""transform(filter(sequence(0, size(hashes) - 1), i -> upto[i] + {half} <= size(at)),
-        i -> named_struct('hash', xxhash64(slice(hashes, i + 1, {end_of('i', half)} - i)), 'start', i))"""
-    # Of equal hashes the first counts, so the places of the smallest never go back.
-    smallest = f"""if(size(at) < {fewest_words}, array(), transform(
-        filter(sequence(0, size(rolling) - 1), i -> upto[i] + {fewest_words} <= size(at)),
-        i -> array_min(slice(rolling, i + 1, at[upto[{end_of('i', fewest_words)}] - {half}] - i + 1))))"""
-    once = "filter(smallest, (c, k) -> k = 0 or smallest[greatest(k - 1, 0)].start != c.start)"
-    return (docs.withColumn("rolling", F.expr(rolling)).select("doc", F.expr(smallest).alias("smallest"))
-            .select("doc", F.explode(F.expr(once)).alias("c")).select("c.hash", "doc", "c.start"))
+    hashed = "xxhash64(slice(hashes, {0} + 1, {1} - {0}))"
+    # The low bits of each hash give way to its line, so that the smallest also tells where it is.
+    rolling = f"""if(size(at) < {fewest_words}, array(), transform(sequence(0, at[greatest(size(at) - {half}, 0)]),
+        i -> ({hashed.format('i', end_of('i', half))} & {~LINES}L) | (i & {LINES})))"""
+    smallest = f"""if(size(rolling) = 0, array(), transform(sequence(0, at[greatest(size(at) - {fewest_words}, 0)]),
+        i -> i + cast((array_min(slice(rolling, i + 1, at[upto[{end_of('i', fewest_words)}] - {half}] - i + 1)) - i) & {LINES} as int)))"""
+    chunk = f"named_struct('hash', {hashed.format('i', end_of('i', half))}, 'start', i)"
+    return (docs.withColumn("rolling", F.expr(rolling)).withColumn("starts", F.array_distinct(F.expr(smallest)))
+            .select("doc", F.explode(F.expr(f"transform(starts, i -> {chunk})")).alias("c")).select("c.hash", "doc", "c.start"))
 
 
 # The digest of the lines from one place to another, without the separators at line ends.
