@@ -1,9 +1,9 @@
 """Removing passages that repeat across documents, found as content-defined chunks of lines.
 
 A document is cut into lines, and these after sentences and clauses, as a
-paragraph is often one long line.  A rolling hash covers the lines from each
-line on, up to about half a passage.  Where it is the smallest within a
-passage's length, a chunk begins.  That depends on the passage alone, so
+paragraph is often one long line.  A hash rolls over the lines: at each line
+it combines this one and the last of a run about half a passage long.  Where
+it is the smallest within a passage's length, a chunk begins.  That depends on the passage alone, so
 every run of lines long enough has a chunk at the same place wherever it
 stands.  Chunks that occur in several places are compared by SHA-256 with
 their first occurrence, and each match is extended line by line in both
@@ -14,6 +14,8 @@ Everything is DataFrame expressions; no Python runs on the executors.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,13 +47,21 @@ TOTALS = """aggregate(sequence(0, length(bin(size({0})))), {0}, (sums, k) -> tra
     (s, i) -> s + if(i >= shiftleft(1, k), sums[i - shiftleft(1, k)], 0)))"""
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """``docs`` with, for their ``lines``: ``hashes``, ``upto`` (words before each line and in all) and ``at`` (the line of each word).
+def measured(docs: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """``docs`` with the ``lines`` of their ``text``, and of these: ``hashes``, ``upto`` (words before each line and in all)
+    and ``at`` (the line of each word).
 
-    A line without words counts as one word.
+    A line without words counts as one word, and each further space in a row
+    as one more.  Rows that aren't ``wanted`` get nulls.
     """
-    return (docs.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(F.rtrim(line))))
-            .withColumn("sizes", F.expr(f"transform(lines, line -> greatest(regexp_count(line, '{WORD}'), 1))"))
+    lines = lines_of(F.col("text"))
+    # Counting spaces is much faster than matching words, but texts may hold other white space.
+    others = reduce(Column.__or__, (F.contains("text", F.lit(c)) for c in "\t\v\f\r"))
+    words = F.when(others, F.expr(f"transform(lines, line -> greatest(regexp_count(line, '{WORD}'), 1))")).otherwise(F.expr(
+        "transform(lines, line -> octet_length(line) - octet_length(replace(line, ' ', '')) + if(endswith(line, ' '), 0, 1))"))
+    return (docs.withColumn("lines", lines if wanted is None else F.when(wanted, lines))
+            .withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(F.rtrim(line))))
+            .withColumn("sizes", words)
             .withColumn("upto", F.expr(f"concat(array(0), {TOTALS.format('sizes')})"))
             .withColumn("at", F.expr("flatten(transform(sizes, (n, i) -> array_repeat(i, n)))")))
 
@@ -68,13 +78,12 @@ def chunks_of(docs: DataFrame, fewest_words: int) -> DataFrame:
     the run's own lines determine.
     """
     half = (fewest_words + 1) // 2
-    hashed = "xxhash64(slice(hashes, {0} + 1, {1} - {0}))"
     # The low bits of each hash give way to its line, so that the smallest also tells where it is.
     rolling = f"""if(size(at) < {fewest_words}, array(), transform(sequence(0, at[greatest(size(at) - {half}, 0)]),
-        i -> ({hashed.format('i', end_of('i', half))} & {~LINES}L) | (i & {LINES})))"""
+        i -> ((hashes[i] ^ shiftleft(hashes[{end_of('i', half)} - 1], 1)) & {~LINES}L) | (i & {LINES})))"""
     smallest = f"""if(size(rolling) = 0, array(), transform(sequence(0, at[greatest(size(at) - {fewest_words}, 0)]),
         i -> i + cast((array_min(slice(rolling, i + 1, at[upto[{end_of('i', fewest_words)}] - {half}] - i + 1)) - i) & {LINES} as int)))"""
-    chunk = f"named_struct('hash', {hashed.format('i', end_of('i', half))}, 'start', i)"
+    chunk = f"named_struct('hash', xxhash64(slice(hashes, i + 1, {end_of('i', half)} - i)), 'start', i)"
     return (docs.withColumn("rolling", F.expr(rolling)).withColumn("starts", F.array_distinct(F.expr(smallest)))
             .select("doc", F.explode(F.expr(f"transform(starts, i -> {chunk})")).alias("c")).select("c.hash", "doc", "c.start"))
 
@@ -113,7 +122,7 @@ def first_passages(chunks: DataFrame, packed: DataFrame, turn: Column, fewest_wo
     return (measured(repeated.groupBy(F.shiftright("first", 20).alias("doc"))
                      .agg(F.collect_list(F.expr(f"named_struct('hash', hash, 'first', first, 'start', cast(first & {LINES} as int))"))
                           .alias("own"))
-                     .join(packed, "doc").select("own", turn.alias("turn"), lines_of(F.col("text")).alias("lines")))
+                     .join(packed, "doc").select("own", turn.alias("turn"), "text"))
             .select("turn", F.explode(F.expr(own)).alias("own"))
             .groupBy("own.hash").agg(F.min_by("own", "turn").alias("own"))
             .select("hash", "own.first", "own.digest", "own.before", "own.onward"))
@@ -137,7 +146,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     packed = kept.select(F.shiftright(F.xxhash64(quoted(doc_id), column), 20).alias("doc"), column.alias("text"),
                          *[F.col(quoted(c)).alias(name) for c, name in others.items()])
     # Stored, as they are read twice: to find what repeats, and where.
-    chunks = written(chunks_of(measured(packed.select("doc", lines_of(F.col("text")).alias("lines"))), fewest_words))
+    chunks = written(chunks_of(measured(packed.select("doc", "text")), fewest_words))
     # Both joins with the texts need all columns of the documents, so Spark shuffles the texts only once.
     passages = first_passages(chunks, packed, F.xxhash64(*others.values()), fewest_words)
     repeats = (chunks.join(passages, "hash").filter(f"{PLACE} != first")
@@ -153,8 +162,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         'end', r.c.start + cast({COMMON.format('r.c.onward', 'slice(hashes, r.c.start + 1, size(r.c.onward))')} as int)))"""
     words = F.expr(f"""filter({MERGED}, c -> regexp_count(
         array_join(slice(lines, c.start + 1, c.end - c.start), ''), '{WORD}') >= {fewest_words})""")
-    cut = (measured(packed.join(repeats, "doc", "left")
-                    .withColumn("lines", F.when(F.col("repeats").isNotNull(), lines_of(F.col("text")))))
+    cut = (measured(packed.join(repeats, "doc", "left"), F.col("repeats").isNotNull())
            .withColumn("ends", F.expr(ends)).withColumn("same", F.expr(same)).withColumn("runs", words)
            .withColumn("left", F.when(F.size("runs") > 0, F.expr(REST)).otherwise(F.col("text"))))
     removed = F.coalesce(F.aggregate("runs", F.lit(0), lambda n, c: n + c["end"] - c["start"]), F.lit(0))
