@@ -20,7 +20,7 @@ from reelstats.plans.layers import Layers
 from reelstats.sources import catalog
 from reelstats.sources.raw import RawTables
 from reelstats.sources.schemas import MOVIES
-from reelstats.streaming import merge
+from reelstats.streaming import merge, view_updates
 
 
 def _layers(spark: SparkSession, root: str) -> Layers:
@@ -422,3 +422,15 @@ def merge_movie_drops(spark: SparkSession, root: str) -> DataFrame:
     merged = merge.merge_movie_drops(
         spark, f"{root}/movies.parque[t]", f"{base}/table", f"{base}/checkpoint", MOVIES)
     return catalog.publish_table(spark, merged, f"{refresh.MODELED}.movies")
+
+
+def update_views(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the six reporting views up to date with the film rows of ``root`` not seen before, and list their rows.
+
+    Only new rows are worked on; the indicator tables are read as they are.  Progress is kept as for ``merge_movie_drops``.
+    """
+    layers = _layers(spark, root)
+    folder = f"{catalog.work_dir(spark)}/view_updates/{hashlib.sha1(root.encode()).hexdigest()[:16]}"
+    updates = view_updates.ViewUpdates(spark, folder, layers.gdp_long, layers.population_long, layers.country_pairs)
+    return view_updates.update_views(
+        updates, {name: f"{root}/{name}.parque[t]" for name in view_updates.STREAMED})

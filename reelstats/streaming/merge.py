@@ -26,7 +26,7 @@ from reelstats.operators.skew import row_bound_holds
 BUCKET = "merge_bucket"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -41,7 +41,7 @@ def _bucket_of(key: str | None, columns: list[str], buckets: int) -> Column:
 def stored_rows(spark: SparkSession, target_path: str, schema: StructType) -> DataFrame:
     """The stored table, bucket column included (empty if nothing is stored)."""
     full = StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())])
-    if not _exists(spark, target_path):
+    if not path_exists(spark, target_path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(target_path)
 
@@ -72,8 +72,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target_path: str,
                 key: str | None = "imdb_title_id", buckets: int = 64) -> None:
     """Append the batch's new distinct rows to the table at ``target_path``."""
     stored = stored_rows(spark, target_path, batch.schema)
-    added = new_rows(batch, stored, key, buckets)
-    # Rows of a bucket meet in one task, or few, so a batch writes few files.
+    append_rows(new_rows(batch, stored, key, buckets), target_path)
+
+
+def append_rows(added: DataFrame, target_path: str) -> None:
+    """Append rows with their buckets; those of a bucket meet in one task, or few, so a batch writes few files."""
     added.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(target_path)
 
 

@@ -15,6 +15,8 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in RAW_TABLES:
         path = os.path.join(root, f"{name}.parquet")
+        if os.path.isdir(path):
+            path += "/*.parquet"
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
