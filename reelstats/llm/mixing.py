@@ -16,12 +16,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.llm.text import checkpointed, quoted, without
+from reelstats.llm.text import checkpointed, numbered, quoted, restored, without
 
 WORDS = r"[^\x20\x09-\x0D]+"
 FIELDS = ["size", "source_size", "target", "copies", "taken", "shards", "places"]
 # Up to so many sources their plan is sent to every executor; beyond, it is joined by shuffle.
 BROADCAST_SOURCES = 100_000
+# Most blocks of a mix, below what numpy's hypergeometric draws can split; blocks of larger mixes hold more words.
+MOST_BLOCKS = 500_000_000
 
 
 def target_sizes(sizes: dict[str | None, int], weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
@@ -91,14 +93,15 @@ def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", weight
     the row's source), ``copies``, ``taken`` (words, repeats counted), and for
     each copy its output shard (``shards``) and its place there (``places``).
     A null source is a source of its own.  Identical rows share their fate.
+    Columns already called like an added one are replaced, all others kept.
     """
     spark = docs.sparkSession
-    key = F.coalesce(F.concat(F.lit("="), F.col(quoted(source)).cast("string")), F.lit(""))
-    rows = without(docs, FIELDS)
+    rows, names = numbered(without(docs, FIELDS))
+    key = F.coalesce(F.concat(F.lit("="), F.col(names[source]).cast("string")), F.lit(""))
     # 63 bits, so that the place before the first one is a long too.
-    order = F.shiftright(F.xxhash64(*[F.col(quoted(c)) for c in rows.columns], F.lit(seed)), 1)
+    order = F.shiftright(F.xxhash64(*rows.columns, F.lit(seed)), 1)
     rows = rows.withColumns({
-        "size": F.coalesce(F.regexp_count(F.col(quoted(text)), F.lit(WORDS)), F.lit(0)).cast("long"),
+        "size": F.coalesce(F.regexp_count(names[text], F.lit(WORDS)), F.lit(0)).cast("long"),
         "_source": key, "_order": order})
     # What the plan needs of the rows, identical ones together, stored once: later steps neither read nor count texts again.
     weighed = checkpointed(rows.groupBy("_source", "_order").agg(F.sum("size").alias("size")))
@@ -106,15 +109,16 @@ def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", weight
     sums = weighed.groupBy("_source", ranges.alias("_range")).agg(F.sum("size").alias("size"))
     totals = {r[0]: r[1] for r in sums.groupBy("_source").agg(F.sum("size")).collect()}
     targets = target_sizes({k[1:] if k else None: v for k, v in totals.items()}, weights, share, most)
+    block_words = max(block_words, sum(targets.values()) / MOST_BLOCKS)
     plan = []
     for k, name in enumerate(sorted(totals)):
         target = targets[name[1:] if name else None]
         whole = int(target // totals[name]) if totals[name] else 0
         plan.append((name, k, totals[name], float(target), whole, float(target - whole * totals[name]),
                      max(1, round(target / block_words))))
-    names = "_source string, _index int, source_size long, target double, _whole int, _rest double, _blocks long"
+    columns = "_source string, _index int, source_size long, target double, _whole int, _rest double, _blocks long"
     small = F.broadcast if len(plan) <= BROADCAST_SOURCES else lambda df: df
-    sources = spark.createDataFrame(plan, names)
+    sources = spark.createDataFrame(plan, columns)
 
     # The cut: the last place in the order up to which a source's documents fit into the rest of its target.
     before = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -151,7 +155,7 @@ def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", weight
         "taken": F.col("size") * F.col("copies"),
         "shards": F.slice(F.array(*[shard_of("_index", block(c)) for c in range(most)]), F.lit(1), F.col("copies")),
         "places": F.slice(F.array(*[F.xxhash64(F.lit(c), "_order") for c in range(most)]), F.lit(1), F.col("copies"))})
-    return out.select(*[F.col(quoted(c)) for c in without(docs, FIELDS).columns], *FIELDS)
+    return out.select(*restored(names), *FIELDS)
 
 
 def draw_mix(plan: DataFrame) -> DataFrame:

@@ -39,6 +39,19 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[F.col(quoted(c)) for c in df.columns if c.lower() not in taken])
 
 
+def numbered(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with its columns called ``input_0``, ``input_1``, ..., and the new name of each.
+
+    No column that an operator adds can then clash with one of the caller's; ``restored`` gives them back.
+    """
+    names = {c: f"input_{k}" for k, c in enumerate(df.columns)}
+    return df.toDF(*names.values()), names
+
+
+def restored(names: dict[str, str]) -> list[Column]:
+    return [F.col(new).alias(old) for old, new in names.items()]
+
+
 def held_out(doc_id: str, folds: int, fold: int) -> Column:
     """Whether a row is in the held-out fold of its id; a null id never is."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))

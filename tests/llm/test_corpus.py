@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from reelstats.llm import (chat, decontamination, language_id, lattice_lm, line_chunks, mixing, near_duplicates, toxicity,
                            vector_search, weak_quality)
 
@@ -99,6 +100,37 @@ def test_mix_meets_its_targets(spark, odd_docs):
     assert len(odd) == 10 and odd[odd.text.isna()].taken.eq(0).all()
 
 
+def test_mix_keeps_columns_called_like_its_own_steps(spark):
+    rows = [(k, "word " * (k % 7), "ab"[k % 2], k, -k) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _index long, _order long")
+    found = mixing.plan_mix(docs)
+    assert sorted(tuple(r)[:5] for r in found.collect()) == rows
+    assert mixing.plan_mix(docs.limit(0)).count() == 0
+
+
+def test_a_mix_of_very_many_words_has_no_more_blocks_than_can_be_drawn(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_BLOCKS", 10)
+    docs = spark.createDataFrame([(k, "word " * 50, "a") for k in range(100)], "doc_id long, text string, source string")
+    found = mixing.plan_mix(docs, block_words=1, shard_words=2000).toPandas()
+    assert abs(found.taken.sum() - found.target.iloc[0]) <= 50
+    assert {s for shards in found.shards for s in shards} == {0, 1, 2, 3}
+
+
+def test_pipeline_stages_keep_the_columns_of_the_documents(spark, tmp_path):
+    text = [" ".join(prose(k, 120)) + "." for k in range(12)]
+    leak = " ".join(prose(99, 30))
+    rows = [(k, t, "a", "mine", k, f"s{k}", -k) for k, t in enumerate([*text, f"{text[0]} {leak}"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, keep string, n_hit long, removed_lines string, "
+                                       "quality_score long")
+    spark.createDataFrame([("q", leak)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, clean.collect())) == rows[:12]
+    lines = corpus_pipeline.remove_repeated_passages(spark, docs.filter("doc_id < 12"), str(tmp_path))
+    assert sorted(map(tuple, lines.collect())) == rows[:12]
+    fine = corpus_pipeline.keep_fine_documents(spark, docs, str(tmp_path))
+    assert fine.columns == docs.columns and set(map(tuple, fine.collect())) <= set(rows)
+
+
 def test_a_source_of_many_documents_is_taken_exactly_twice(spark):
     many = spark.range(300_000).selectExpr("id doc_id", "'word' text", "'a' source")
     large = spark.range(20).selectExpr("-1 - id doc_id", "repeat('word ', 60000) text", "'b' source")
