@@ -11,23 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm import decontamination, line_chunks, mixing, near_duplicates, weak_quality
-from reelstats.llm.text import quoted, table, written
+from reelstats.llm.text import numbered, restored, table, written
 
 
 def keep_fine_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
-    scored = weak_quality.score_quality(docs, weak_quality.learn(docs))
-    return scored.filter("keep").select(*map(quoted, docs.columns))
+    rows, names = numbered(docs)
+    scored = weak_quality.score_quality(rows, weak_quality.learn(docs), names["text"])
+    return scored.filter("keep").select(*restored(names))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts out passages that stand in an earlier document, and drops documents of which nothing is left."""
-    cut = line_chunks.remove_repeats(docs)
-    left = cut.filter((F.col("removed_lines") == 0) | (F.trim("text") != ""))
-    if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.char_length("text").cast("long"))
-                               .otherwise(F.col("n_chars")))
-    return left.select(*map(quoted, docs.columns))
+    rows, names = numbered(docs)
+    text = names["text"]
+    cut = line_chunks.remove_repeats(rows, names["doc_id"], text)
+    left = cut.filter((F.col("removed_lines") == 0) | (F.trim(text) != ""))
+    if "n_chars" in names:
+        size = names["n_chars"]
+        left = left.withColumn(size, F.when(F.col("removed_lines") > 0, F.char_length(text).cast("long")).otherwise(F.col(size)))
+    return left.select(*restored(names))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +40,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    found = decontamination.find_items(docs, table(spark, sf_dir, "benchmark"))
-    return found.filter("n_hit = 0").select(*map(quoted, docs.columns))
+    rows, names = numbered(docs)
+    found = decontamination.find_items(rows, table(spark, sf_dir, "benchmark"), names["text"])
+    return found.filter("n_hit = 0").select(*restored(names))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
