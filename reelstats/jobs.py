@@ -411,6 +411,8 @@ def v_avg_gdp_to_duration(spark: SparkSession, root: str) -> DataFrame:
 def merge_movie_drops(spark: SparkSession, root: str) -> DataFrame:
     """Merge the movie rows of ``root`` into the table ``modeled.movies`` and return it.
 
+    The table is the merged rows themselves, partitioned by ``merge_bucket``: a run writes new rows only.
+
     ``movies.parquet`` may be a file or a folder of part files, on any file
     system.  The stream's progress and its merged rows live under the session's
     work folder, keyed by the source folder, so a rerun resumes instead of
@@ -421,7 +423,9 @@ def merge_movie_drops(spark: SparkSession, root: str) -> DataFrame:
     base = f"{catalog.work_dir(spark)}/movie_merge/{key}"
     merged = merge.merge_movie_drops(
         spark, f"{root}/movies.parque[t]", f"{base}/table", f"{base}/checkpoint", MOVIES)
-    return catalog.publish_table(spark, merged, f"{refresh.MODELED}.movies")
+    if merged.isEmpty():  # nothing is stored yet that the table could point at
+        return catalog.publish_table(spark, merged, f"{refresh.MODELED}.movies")
+    return catalog.attach_table(spark, f"{refresh.MODELED}.movies", f"{base}/table").select(*MOVIES.names)
 
 
 def update_views(spark: SparkSession, root: str) -> DataFrame:

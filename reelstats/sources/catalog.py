@@ -130,6 +130,12 @@ def publish_table(
     return switch_to(spark, write_version(spark, df, name, run_id, partition_by, bucket_by))
 
 
+def attach_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Point table ``namespace.table`` at the partitioned Parquet rows stored at ``location``, without copying them."""
+    ensure_namespace(spark, name.split(".", 1)[0])
+    return switch_to(spark, Version(name, location, spark.read.parquet(location), partitioned=True))
+
+
 class Release:
     """New versions of many tables: all are written first, then all are switched to.
 

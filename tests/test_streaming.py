@@ -5,6 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from reelstats import jobs
+from reelstats.sources import catalog
 from reelstats.sources.schemas import MOVIES
 from reelstats.streaming import merge
 
@@ -35,6 +39,26 @@ def test_drops_merge_to_distinct_rows_and_resume(spark, odd_root):
     assert _rows(again) == expected
 
 
+def test_a_new_row_is_all_that_a_run_writes(spark, odd_root):
+    movies = spark.read.parquet(os.path.join(odd_root, "movies.parquet"))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(root, "movies.parquet")
+    movies.limit(0).write.parquet(source)
+    assert jobs.merge_movie_drops(spark, root).count() == 0
+    movies.write.mode("append").parquet(source)
+    assert _rows(jobs.merge_movie_drops(spark, root)) == _rows(movies.distinct())
+    before = set(spark.table("modeled.movies").inputFiles())
+    added = movies.limit(1).withColumn("title", F.lit("A title made up for the test"))
+    added.write.mode("append").parquet(source)
+    assert _rows(jobs.merge_movie_drops(spark, root)) == _rows(movies.union(added).distinct())
+    after = set(spark.table("modeled.movies").inputFiles())
+    assert before < after and len(after - before) == 1
+    # A refresh may replace the table with a version of its own, and a merge bring it back.
+    catalog.publish_table(spark, movies, "modeled.movies")
+    assert spark.table("modeled.movies").columns == MOVIES.names
+    assert jobs.merge_movie_drops(spark, root).count() == movies.distinct().count() + 1
+
+
 def test_replayed_batch_adds_nothing(spark, odd_root):
     movies = spark.read.parquet(os.path.join(odd_root, "movies.parquet"))
     target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
