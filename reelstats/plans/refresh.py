@@ -193,12 +193,22 @@ def _build_film_tables(layers: Layers, put: Callable[[str, DataFrame], DataFrame
     ``put`` stores a table and returns its stored rows; ``dump`` gets the rows before and after each cleaning stage.
     """
     layers.keys_hot  # detect hot person ids once, before the parallel writes
+
+    def roles() -> dict[str, DataFrame]:
+        people = layers.placed_people().persist()  # biographies are long: shuffle them once, not for every role
+        try:
+            people.count()  # fills the store before the parallel joins read it
+            return _in_parallel({f"{r}s": (lambda r=r: put(f"{r}s", layers.role(r, people))) for r in model.ROLES})
+        finally:
+            people.unpersist()
+
     modeled = _in_parallel({
+        "roles": roles,
         "movies": lambda: put("movies", layers.movies),
         "ratings": lambda: put("ratings", layers.ratings),
-        **{f"{r}s": (lambda r=r: put(f"{r}s", layers.role(r))) for r in model.ROLES},
         **{f"{r}_movie": (lambda r=r: put(f"{r}_movie", layers.bridge(r))) for r in model.ROLES},
     })
+    modeled |= modeled.pop("roles")
 
     def stage(name: str, source: DataFrame, clean_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
         dump(source, name, "input")  # first, so that a failing stage leaves the rows that broke it

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.dense_ids import with_dense_id
 from reelstats.operators.regression import ols_two_predictors
-from reelstats.operators.skew import bounded_broadcast, hot_keys, row_bound_holds, salted_join
+from reelstats.operators.skew import bounded_broadcast, hot_keys, placed_for_joins, row_bound_holds, salted_join
 from reelstats.operators.unpivot import unpivot_years
 
 
@@ -50,6 +50,18 @@ def test_hot_keys_and_salted_join(spark):
         salted_join(big, small, "key", "full", keys_hot=["hot"])
 
 
+def test_a_side_placed_once_joins_alike(spark):
+    big = spark.createDataFrame([("hot", i) for i in range(60)] + [("a", 60), ("a", 61), ("b", 62), (None, 63)], "key string, id int")
+    small = spark.createDataFrame([("hot", "H1"), ("hot", "H2"), ("a", "A"), ("a", "A"), ("c", "C"), (None, "N")],
+                                  "key string, label string")
+    plain = sorted(map(tuple, big.join(small, "key").collect()))
+    assert len(plain) == 124
+    for hot in (["hot"], []):
+        placed = placed_for_joins(small, "key", hot).persist()
+        assert sorted(map(tuple, salted_join(big, placed, "key", keys_hot=hot).collect())) == plain, hot
+        placed.unpersist()
+
+
 def test_bounded_broadcast(spark):
     df = spark.range(10)
     assert row_bound_holds(df, 10) and not row_bound_holds(df, 9)

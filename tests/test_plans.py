@@ -4,7 +4,7 @@ filters pushed to the scan, and no single-task window over a fact table."""
 from __future__ import annotations
 
 from reelstats import jobs
-from reelstats.plans import clean
+from reelstats.plans import clean, refresh
 from reelstats.plans.layers import Layers
 from reelstats.sources.raw import RawTables
 
@@ -54,3 +54,23 @@ def test_fact_ids_use_partitioned_windows(spark, medium_root):
     numbering = [line for line in plan.splitlines() if "row_number()" in line]
     assert numbering and all("partitionBy" not in line or "_id_bucket" in line for line in numbering)
     assert all("_id_bucket" in line for line in numbering)
+
+
+def test_role_tables_share_one_shuffle_of_people(spark, small_root, monkeypatch):
+    """Once people are in place, each role's join shuffles its credits only, with and without hot people."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for hot in (["nm0000077"], []):
+            monkeypatch.setattr(Layers, "keys_hot", hot)
+            plans = {}
+
+            def put(name, df):
+                plans[name] = _plan(df)
+                return df
+
+            refresh._build_film_tables(Layers(RawTables(spark, small_root)), put)
+            for name in ("actors", "directors", "writers"):
+                assert plans[name].split("InMemoryRelation")[0].count("Exchange") == 1, plans[name]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
